@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import save_table
+from ..session import release, save_table, static_plans
 from .skew import hub_ids, only_keys, split_by_keys
 
 
@@ -137,15 +137,16 @@ class Pruned:
 ROUNDS_PER_SAVE = 5
 
 
-def source_sets(index: TargetIndex, last_round: int | None = None,
-                rounds_per_save: int = ROUNDS_PER_SAVE) -> Iterator[tuple[int, DataFrame, int]]:
+def source_sets(index: TargetIndex, last_round: int | None = None, rounds_per_save: int = ROUNDS_PER_SAVE,
+                keep: bool = True) -> Iterator[tuple[int, DataFrame, int]]:
     """Yield ``(k, S(k), |S(k)|)`` at saved rounds, where ``S(k)`` are the sources
     alive after round k (``S(0)``: every source).
 
     Up to ``rounds_per_save`` rounds run as one job before the set is saved;
     each round uses the previous set once, so the plan grows linearly. Sets
     only shrink, so equal sizes at two saves mean nothing changed in between:
-    the sequence then stops. ``last_round`` caps k.
+    the sequence then stops. ``last_round`` caps k. With ``keep=False`` a set
+    is deleted once the next one is saved.
     """
     s, count = _save_nodes(_sources(index.all()))
     k = 0
@@ -155,11 +156,16 @@ def source_sets(index: TargetIndex, last_round: int | None = None,
         nxt = s
         for _ in range(step):
             nxt = _sources(index.with_targets_in(nxt))
-        nxt, nxt_count = _save_nodes(nxt)
+        with static_plans(s.sparkSession):
+            nxt, nxt_count = _save_nodes(nxt)
         k += step
         yield k, nxt, nxt_count
         if nxt_count == count:
+            if not keep:
+                release(s)
             return
+        if not keep:
+            release(s)
         s, count = nxt, nxt_count
 
 
@@ -179,7 +185,7 @@ def prune_links(links: Links, max_rounds: int | None = 10) -> Pruned:
     k = 0
     # Edges after round r are those whose target is in S(r-1); once the sets stop
     # shrinking every later round gives the same edges.
-    for k, s, _count in source_sets(index, None if max_rounds is None else max_rounds - 1):
+    for k, s, _count in source_sets(index, None if max_rounds is None else max_rounds - 1, keep=False):
         last = s
     rounds = max_rounds if max_rounds is not None else k + 1
     return Pruned(index.with_targets_in(last), last, rounds, links)

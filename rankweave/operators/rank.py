@@ -32,7 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import save_table, shuffle_partitions
+from ..session import release, save_table, shuffle_partitions, static_plans
 from .skew import hub_ids, only_keys, split_by_keys
 
 
@@ -118,8 +118,10 @@ def rank_updates(graph: RankGraph, ranks: DataFrame, damping,
     (forever when ``iterations`` is None; the caller stops)."""
     check_params(0 if iterations is None else iterations, 0.5 if isinstance(damping, Column) else damping)
     i = 0
+    spark = graph.nodes.sparkSession
     while iterations is None or i < iterations:
-        ranks = save_table(rank_step(graph, ranks, damping), "ranks", bucket_by="node")
+        with static_plans(spark):
+            ranks = save_table(rank_step(graph, ranks, damping), "ranks", bucket_by="node")
         i += 1
         yield ranks
 
@@ -140,12 +142,16 @@ def pagerank(graph: RankGraph, iterations: int, damping: float,
     per = steps_per_save or (1 if graph.hot is not None else STEPS_PER_SAVE)
     ranks = start if start is not None else graph.initial_ranks()
     done = 0
-    while done < iterations:
-        step = min(per, iterations - done)
-        for _ in range(step):
-            ranks = rank_step(graph, ranks, damping)
-        ranks = save_table(ranks, "ranks", bucket_by="node")
-        done += step
+    with static_plans(graph.nodes.sparkSession):
+        while done < iterations:
+            step = min(per, iterations - done)
+            prev = ranks
+            for _ in range(step):
+                ranks = rank_step(graph, ranks, damping)
+            ranks = save_table(ranks, "ranks", bucket_by="node")
+            if prev is not start:
+                release(prev)
+            done += step
     return ranks
 
 

@@ -70,9 +70,10 @@ def hub_ids(pairs: DataFrame, n_pairs: int, n_edges: int,
     pairs or of the edge occurrences; at most ``2 / share`` ids per side pass.
     """
     spark = pairs.sparkSession
-    if not n_pairs:
-        return None, None
     floor = max(float(MIN_HOT_ROWS), 2.0)
+    if not n_pairs or max(n_pairs, n_edges or 0) < floor:
+        # No id can reach the floor when the whole table is smaller.
+        return None, None
     ends = pairs.select(F.explode(F.array(
         F.struct(F.lit("src").alias("side"), F.col("src").alias("id"), F.col("n").alias("n")),
         F.struct(F.lit("dst").alias("side"), F.col("dst").alias("id"), F.col("n").alias("n")))).alias("e")

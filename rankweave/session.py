@@ -76,6 +76,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Tables written by save_table in this process: name -> folder. Only these are ever removed.
+_OWN_TABLES: dict[str, str] = {}
+
 _BUCKETABLE = {"bigint", "int", "smallint", "tinyint", "string", "date", "timestamp", "boolean",
                "double", "float"}
 
@@ -108,6 +111,46 @@ def save_table(df: DataFrame, name: str, bucket_by: str | None = None,
     if bucket_by is not None:
         writer = writer.bucketBy(n_parts, bucket_by)
     writer.saveAsTable(table)
+    _OWN_TABLES[table] = path
     out = spark.table(table)
     out.observed = obs.get if obs is not None else {}
+    out.saved_table = table
     return out
+
+
+def release(df: DataFrame | None) -> None:
+    """Drop a table that ``save_table`` wrote in this run, and delete its folder.
+
+    Anything else (a table passed in by a caller, a source table) is left alone.
+    """
+    name = getattr(df, "saved_table", None) if df is not None else None
+    path = _OWN_TABLES.pop(name, None) if name else None
+    if path is None:
+        return
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+class static_plans:
+    """Context manager that turns adaptive execution off while iterative steps run.
+
+    The iterative plans join tables bucketed on the join key, so their
+    partitioning is fixed by design and hubs are split off explicitly;
+    re-planning each stage at run time only adds latency there.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.saved = None
+
+    def __enter__(self):
+        self.saved = self.spark.conf.get("spark.sql.adaptive.enabled", "true")
+        self.spark.conf.set("spark.sql.adaptive.enabled", "false")
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.adaptive.enabled", self.saved)
+        return False
