@@ -98,7 +98,7 @@ class TargetIndex:
     def __init__(self, links: Links):
         self.hot = links.hot_dst
         hot_rows, cold_rows = split_by_keys(links.pairs, "dst", self.hot)
-        self.cold = save_table(cold_rows, "by_target", bucket_by="dst", repartition=True)
+        self.cold = save_table(cold_rows, "by_target", bucket_by="dst", repartition=True, cache=True)
         self.hot_rows = save_table(hot_rows, "hub_targets") if hot_rows is not None else None
 
     def with_targets_in(self, nodes: DataFrame) -> DataFrame:
@@ -152,7 +152,9 @@ def source_sets(index: TargetIndex, last_round: int | None = None, rounds_per_sa
     k = 0
     yield k, s, count
     while last_round is None or k < last_round:
-        step = rounds_per_save if last_round is None else min(rounds_per_save, last_round - k)
+        # One round first, so a graph without dead ends stops after a single round.
+        per = 1 if k == 0 else rounds_per_save
+        step = per if last_round is None else min(per, last_round - k)
         nxt = s
         for _ in range(step):
             nxt = _sources(index.with_targets_in(nxt))

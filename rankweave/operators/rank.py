@@ -76,12 +76,12 @@ def rank_graph(pairs: DataFrame, nodes: DataFrame | None = None,
     if nodes is None:
         nodes = (pairs.select(F.col("src").alias("node"))
                  .unionByName(pairs.select(F.col("dst").alias("node"))).distinct())
-    nodes = save_table(nodes, "nodes", bucket_by="node", repartition=True)
+    nodes = save_table(nodes, "nodes", bucket_by="node", repartition=True, cache=True)
     outdeg = pairs.groupBy("src").agg(F.sum("n").alias("_deg"))
     hot_rows, cold_rows = split_by_keys(pairs, "src", hot_src)
     weight = (F.col("n") / F.col("_deg")).alias("w")
     cold = save_table(cold_rows.join(outdeg, "src").select("src", "dst", weight), "by_source",
-                      bucket_by="src", repartition=True)
+                      bucket_by="src", repartition=True, cache=True)
     hot = None
     if hot_rows is not None:
         hub_deg = only_keys(outdeg, "src", hot_src)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 
@@ -84,7 +86,7 @@ _BUCKETABLE = {"bigint", "int", "smallint", "tinyint", "string", "date", "timest
 
 
 def save_table(df: DataFrame, name: str, bucket_by: str | None = None,
-               repartition: bool = False, observe: dict | None = None) -> DataFrame:
+               repartition: bool = False, observe: dict | None = None, cache: bool = False) -> DataFrame:
     """Write ``df`` as a parquet table in the shared folder and return the table.
 
     With ``bucket_by`` the table is bucketed into ``spark.sql.shuffle.partitions``
@@ -93,7 +95,9 @@ def save_table(df: DataFrame, name: str, bucket_by: str | None = None,
     the data is on reliable storage, unlike cached blocks. ``repartition``
     shuffles by the column first so each task writes one file. ``observe``
     maps names to aggregate columns computed during the write; their values
-    are returned in ``table.observed`` without another pass.
+    are returned in ``table.observed`` without another pass. ``cache`` keeps
+    the table in executor memory (spilling to disk) for tables read many
+    times; lost blocks are re-read from the written files, not recomputed.
     """
     spark = df.sparkSession
     n_parts = shuffle_partitions(spark)
@@ -113,6 +117,8 @@ def save_table(df: DataFrame, name: str, bucket_by: str | None = None,
     writer.saveAsTable(table)
     _OWN_TABLES[table] = path
     out = spark.table(table)
+    if cache:
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
     out.observed = obs.get if obs is not None else {}
     out.saved_table = table
     return out
@@ -128,6 +134,8 @@ def release(df: DataFrame | None) -> None:
     if path is None:
         return
     spark = df.sparkSession
+    if df.is_cached:
+        df.unpersist()
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
