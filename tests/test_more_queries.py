@@ -258,3 +258,16 @@ def test_random_walks_approach_the_fixed_point(spark):
     assert est.keys() == exact.keys()
     for k in exact:
         assert est[k] == pytest.approx(exact[k], rel=0.05)
+
+
+def test_duplicate_addresses_on_odd_rows(spark, odd):
+    keys = defaultdict(set)
+    for row in rows(odd, "page_urls"):
+        u = re.sub(r"^[\s ]+|[\s ]+$", "", row["url"])
+        m = re.match(r"^(.*?://[^/?]*)", u, re.S)
+        key = (m.group(1).lower() + u[len(m.group(1)):]) if m else u
+        keys[key].add(row["node_id"])
+    expected = {k: (len(v), min(v)) for k, v in keys.items() if len(v) >= 2}
+    assert expected
+    got = {row["url_key"]: (row["node_ids"], row["first_node"]) for row in hosts.duplicate_pages_by_url(spark, odd).collect()}
+    assert got == expected
