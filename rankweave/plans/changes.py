@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.text import clean_action
 from ..operators import rank as R
 from ..session import fresh_dir
-from .crawl import ITERATIONS, REFERENCE_DAMPING, crawl_edges, crawl_ranks, ranked_crawl
+from .crawl import ITERATIONS, DEFAULT_DAMPING, crawl_edges, crawl_ranks, ranked_crawl
 from .output import write_once
 
 VALID_ACTIONS = ("add", "remove")
@@ -109,7 +109,7 @@ def late_change_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rerank_after_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """Ranks of the link set after all changes, with the reference settings."""
+    """Ranks of the link set after all changes, with the default settings."""
     return crawl_ranks(changed_links(spark, tables))
 
 
@@ -119,7 +119,7 @@ def warm_start_rerank(spark: SparkSession, tables: str) -> DataFrame:
     rc = ranked_crawl(changed_links(spark, tables))
     start = (rc.graph.nodes.join(previous, "node", "left")
              .select("node", F.coalesce("rank", F.lit(1.0)).alias("rank")))
-    return R.pagerank(rc.graph, ITERATIONS, REFERENCE_DAMPING, start=start)
+    return R.pagerank(rc.graph, ITERATIONS, DEFAULT_DAMPING, start=start)
 
 
 def rank_change_after_changes(spark: SparkSession, tables: str) -> DataFrame:

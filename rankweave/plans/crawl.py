@@ -3,7 +3,7 @@
 Each job takes the session and the folder holding the tables and returns a
 DataFrame. A row with a null ``dst`` is a link whose target could not be
 resolved: it is not an edge, but its ``src`` is still a page of the crawl.
-Unless a job says otherwise, ranking uses the reference settings: ten
+Unless a job says otherwise, ranking uses the default settings: ten
 pruning rounds, ten updates, damping 0.15, every page starting at 1.0.
 """
 
@@ -21,7 +21,7 @@ from ..session import fresh_dir
 from .output import committed, write_once
 from ..sources import text as T
 
-REFERENCE_DAMPING = 0.15
+DEFAULT_DAMPING = 0.15
 TEXTBOOK_DAMPING = 0.85
 ITERATIONS = 10
 PRUNING_ROUNDS = 10
@@ -51,7 +51,7 @@ def ranked_crawl(edges: DataFrame, max_rounds: int | None = PRUNING_ROUNDS) -> R
     return RankedCrawl(links, pruned, R.rank_graph(pruned.pairs, hot_src=links.hot_src))
 
 
-def crawl_ranks(edges: DataFrame, damping: float = REFERENCE_DAMPING, iterations: int = ITERATIONS,
+def crawl_ranks(edges: DataFrame, damping: float = DEFAULT_DAMPING, iterations: int = ITERATIONS,
                 max_rounds: int | None = PRUNING_ROUNDS) -> DataFrame:
     """``node, rank`` of the pruned graph of ``edges``."""
     return R.pagerank(ranked_crawl(edges, max_rounds).graph, iterations, damping)
@@ -151,7 +151,7 @@ def contributions(spark: SparkSession, tables: str) -> DataFrame:
 
 def rank_step(spark: SparkSession, tables: str) -> DataFrame:
     """One update at damping 0.15 from rank 1.0."""
-    return crawl_ranks(crawl_edges(spark, tables), REFERENCE_DAMPING, 1)
+    return crawl_ranks(crawl_edges(spark, tables), DEFAULT_DAMPING, 1)
 
 
 def link_rank(spark: SparkSession, tables: str) -> DataFrame:
@@ -172,7 +172,7 @@ def rank_edges_until_stable(spark: SparkSession, tables: str) -> DataFrame:
 def rank_history(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Every node's rank at iterations 0 to 10, also written as a table partitioned by iteration."""
     rc = ranked_crawl(crawl_edges(spark, tables))
-    history = R.rank_history(rc.graph, ITERATIONS, REFERENCE_DAMPING)
+    history = R.rank_history(rc.graph, ITERATIONS, DEFAULT_DAMPING)
     path = out_dir or fresh_dir(spark, "rank-history")
     history.write.mode("error").partitionBy("iteration").parquet(path)
     return spark.read.parquet(path).select(F.col("iteration").cast("int"), "node", "rank")
@@ -181,7 +181,7 @@ def rank_history(spark: SparkSession, tables: str, out_dir: str | None = None) -
 def rank_mass_check(spark: SparkSession, tables: str) -> DataFrame:
     """Node count, rank total and rank range at each iteration."""
     rc = ranked_crawl(crawl_edges(spark, tables))
-    history = R.rank_history(rc.graph, ITERATIONS, REFERENCE_DAMPING)
+    history = R.rank_history(rc.graph, ITERATIONS, DEFAULT_DAMPING)
     return history.groupBy("iteration").agg(
         F.count(F.lit(1)).alias("nodes"), F.sum("rank").alias("rank_sum"),
         F.min("rank").alias("min_rank"), F.max("rank").alias("max_rank"))
@@ -207,14 +207,14 @@ def leftover_dangling(spark: SparkSession, tables: str) -> DataFrame:
     dead = (pairs.select(F.col("dst").alias("node")).distinct()
             .join(pairs.select(F.col("src").alias("node")).distinct(), "node", "left_anti"))
     in_links = pairs.groupBy(F.col("dst").alias("node")).agg(F.sum("n").alias("in_links"))
-    ranks = R.pagerank(rc.graph, ITERATIONS, REFERENCE_DAMPING)
+    ranks = R.pagerank(rc.graph, ITERATIONS, DEFAULT_DAMPING)
     return dead.join(ranks, "node").join(in_links, "node").select("node", "rank", F.col("in_links").cast("long"))
 
 
 def rank_until_converged(spark: SparkSession, tables: str) -> DataFrame:
     """Updates at 0.15 until no rank moves more than 1e-10 (at most 200)."""
     rc = ranked_crawl(crawl_edges(spark, tables))
-    ranks, done = R.until_converged(rc.graph, REFERENCE_DAMPING, 1e-10, 200)
+    ranks, done = R.until_converged(rc.graph, DEFAULT_DAMPING, 1e-10, 200)
     return ranks.select("node", "rank", F.lit(done).cast("int").alias("iterations"))
 
 
@@ -223,7 +223,7 @@ def convergence_trace(spark: SparkSession, tables: str) -> DataFrame:
     rc = ranked_crawl(crawl_edges(spark, tables))
     prev = rc.graph.initial_ranks()
     rows = None
-    for i, cur in enumerate(R.rank_updates(rc.graph, prev, REFERENCE_DAMPING, 30), start=1):
+    for i, cur in enumerate(R.rank_updates(rc.graph, prev, DEFAULT_DAMPING, 30), start=1):
         step = R.max_change(prev, cur).select(F.lit(i).alias("iteration"), "max_change", "total_change")
         rows = step if rows is None else rows.unionByName(step)
         prev = cur
@@ -237,7 +237,7 @@ def _places_desc(ranks: DataFrame, name: str) -> DataFrame:
 def damping_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Rank and place of each page under damping 0.15 and 0.85."""
     rc = ranked_crawl(crawl_edges(spark, tables))
-    low = _places_desc(R.pagerank(rc.graph, ITERATIONS, REFERENCE_DAMPING), "place_low")
+    low = _places_desc(R.pagerank(rc.graph, ITERATIONS, DEFAULT_DAMPING), "place_low")
     high = _places_desc(R.pagerank(rc.graph, ITERATIONS, TEXTBOOK_DAMPING), "place_high")
     return (low.withColumnRenamed("rank", "rank_low")
             .join(high.withColumnRenamed("rank", "rank_high"), "node")
@@ -259,7 +259,7 @@ def _tied_positions(ranks: DataFrame, name: str) -> DataFrame:
 def rank_correlation(spark: SparkSession, tables: str) -> DataFrame:
     """Spearman correlation between the rankings at damping 0.15 and 0.85."""
     rc = ranked_crawl(crawl_edges(spark, tables))
-    low = _tied_positions(R.pagerank(rc.graph, ITERATIONS, REFERENCE_DAMPING), "x")
+    low = _tied_positions(R.pagerank(rc.graph, ITERATIONS, DEFAULT_DAMPING), "x")
     high = _tied_positions(R.pagerank(rc.graph, ITERATIONS, TEXTBOOK_DAMPING), "y")
     both = low.join(high, "node")
     stats = both.agg(F.count(F.lit(1)).alias("nodes"), F.corr("x", "y").alias("r"),
@@ -284,8 +284,8 @@ def top_contributors(spark: SparkSession, tables: str) -> DataFrame:
     """For the ten best pages, the five linking pages that give each the most rank
     in the last update."""
     rc = ranked_crawl(crawl_edges(spark, tables))
-    r9 = R.pagerank(rc.graph, ITERATIONS - 1, REFERENCE_DAMPING)
-    r10 = R.pagerank(rc.graph, 1, REFERENCE_DAMPING, start=r9)
+    r9 = R.pagerank(rc.graph, ITERATIONS - 1, DEFAULT_DAMPING)
+    r10 = R.pagerank(rc.graph, 1, DEFAULT_DAMPING, start=r9)
     targets = top_k(r10, [F.col("rank").desc(), F.col("node").asc()], 10).select(F.col("node").alias("dst"))
     edges = rc.graph.cold if rc.graph.hot is None else rc.graph.cold.unionByName(rc.graph.hot)
     # At most ten targets, so the broadcast is bounded.
@@ -380,7 +380,7 @@ def rank_link_table(spark: SparkSession, tables: str, out_dir: str | None = None
     edges = crawl_edges(spark, tables)
     rc = ranked_crawl(edges)
     write_once(G.edge_occurrences(edges, rc.pruned), f"{root}/pruned_links")
-    ranks = R.pagerank(rc.graph, ITERATIONS, REFERENCE_DAMPING)
+    ranks = R.pagerank(rc.graph, ITERATIONS, DEFAULT_DAMPING)
     write_once(ranks.orderBy(F.col("rank").asc(), F.col("node").asc()), f"{root}/ranking")
     return spark.read.parquet(f"{root}/ranking")
 
@@ -412,7 +412,7 @@ def resume_link_rank(spark: SparkSession, tables: str, out_dir: str | None = Non
     ranks = (graph.initial_ranks() if done == 0
              else spark.read.parquet(f"{root}/ranks/iteration={done}"))
     for i in range(done + 1, ITERATIONS + 1):
-        nxt = R.rank_step(graph, ranks, REFERENCE_DAMPING)
+        nxt = R.rank_step(graph, ranks, DEFAULT_DAMPING)
         write_once(nxt, f"{root}/ranks/iteration={i}")
         ranks = spark.read.parquet(f"{root}/ranks/iteration={i}")
         if stop_after is not None and i >= stop_after and i < ITERATIONS:

@@ -2,8 +2,8 @@
 
 Each row is one line of an edge-list file as a text reader returns it. Ids
 are exact text: ``007``, ``7`` and full-width digits are different nodes.
-The staged job mirrors the reference's pipeline: parse and prune, write the
-cleaned edges, build graph state, iterate it, write the sorted ranking.
+The staged job runs as four stages: parse and prune, write the cleaned
+edges, build graph state, iterate it, write the sorted ranking.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from ..operators import graph as G
 from ..operators import rank as R
 from ..session import fresh_dir
 from ..sources import text as T
-from .crawl import ITERATIONS, PRUNING_ROUNDS, REFERENCE_DAMPING
+from .crawl import ITERATIONS, PRUNING_ROUNDS, DEFAULT_DAMPING
 from .output import write_once
 
 
@@ -115,7 +115,7 @@ def rank_edge_files(spark: SparkSession, tables: str, out_dir: str | None = None
     G.edge_occurrences(edges, pruned).select(
         F.concat_ws("\t", "src", "dst").alias("value")).write.mode("error").text(f"{root}/pruned")
     graph = R.rank_graph(pruned.pairs, hot_src=pruned.links.hot_src)
-    history = R.rank_history(graph, ITERATIONS, REFERENCE_DAMPING)
+    history = R.rank_history(graph, ITERATIONS, DEFAULT_DAMPING)
     history.write.mode("error").partitionBy("iteration").parquet(f"{root}/history")
     final = spark.read.parquet(f"{root}/history").where(F.col("iteration") == ITERATIONS).select("node", "rank")
     T.write_ranking(final, f"{root}/ranking")

@@ -20,7 +20,7 @@ from ..operators import rank as R
 from ..operators.order import with_position
 from ..session import fresh_dir, save_table
 from ..sources import text as T
-from .crawl import ITERATIONS, REFERENCE_DAMPING
+from .crawl import ITERATIONS, DEFAULT_DAMPING
 from .output import write_once
 
 # Separates the run from the node id inside a combined node key.
@@ -128,7 +128,7 @@ def iterate_state_files(spark: SparkSession, tables: str, out_dir: str | None =
     start = graph.nodes.select("node", F.col("start").alias("rank"))
     links = g.select(keyed(F.col("run_name"), F.col("node")).alias("node"), "links")
     out = None
-    for i, r in enumerate(R.rank_updates(graph, start, REFERENCE_DAMPING, ITERATIONS), start=1):
+    for i, r in enumerate(R.rank_updates(graph, start, DEFAULT_DAMPING, ITERATIONS), start=1):
         _write_state(_graph_lines_of(links, r), f"{root}/iteration={i}")
         rows = r.select(key_part(F.col("node"), 0, 2).alias("run_name"), F.lit(i).alias("iteration"),
                         key_part(F.col("node"), 1, 2).alias("node"), "rank")
@@ -172,7 +172,7 @@ def resume_stopped_run(spark: SparkSession, tables: str, out_dir: str | None = N
     links = g.select(keyed(F.col("run_name"), F.col("node")).alias("node"), "links")
     steps = max([t for _, t in todo], default=0)
     for i in range(steps):
-        new = R.rank_step(graph, ranks, REFERENCE_DAMPING)
+        new = R.rank_step(graph, ranks, DEFAULT_DAMPING)
         # A run that has reached iteration ten keeps its ranks.
         merged = (new.alias("n").join(ranks.alias("o"), "node").join(graph.nodes.select("node", "todo"), "node")
                   .select("node", F.when(F.col("todo") > i, F.col("n.rank")).otherwise(F.col("o.rank")).alias("rank")))

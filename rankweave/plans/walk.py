@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from ..operators import graph as G
 from ..operators.order import with_position
 from ..session import save_table
-from .crawl import PRUNING_ROUNDS, REFERENCE_DAMPING, crawl_edges
+from .crawl import PRUNING_ROUNDS, DEFAULT_DAMPING, crawl_edges
 
 WALKS_PER_NODE = 64
 
 
-def walk_ranks(edges: DataFrame, damping: float = REFERENCE_DAMPING, walks_per_node: int = WALKS_PER_NODE,
+def walk_ranks(edges: DataFrame, damping: float = DEFAULT_DAMPING, walks_per_node: int = WALKS_PER_NODE,
                max_rounds: int | None = PRUNING_ROUNDS, seed: int = 17) -> DataFrame:
     """``node, rank`` estimated from ``walks_per_node`` walks per node of the pruned graph."""
     pruned = G.prune_links(G.prepare_links(edges), max_rounds)
