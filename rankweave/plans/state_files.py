@@ -147,8 +147,9 @@ def readable_ranking(spark: SparkSession, tables: str, out_dir: str | None = Non
     also written as rank<TAB>node lines per run."""
     g = _stop_runs(spark, tables).select("run_name", "node", "rank")
     placed = with_position(g, [F.col("run_name").asc(), F.col("rank").asc(), F.col("node").asc()], "_g")
+    # One row per run: broadcasting it keeps a few large runs from landing in a few tasks.
     first = placed.groupBy("run_name").agg(F.min("_g").alias("_first"))
-    ranked = placed.join(first, "run_name").select(
+    ranked = placed.join(F.broadcast(first), "run_name").select(
         "run_name", "node", "rank", (F.col("_g") - F.col("_first") + 1).cast("int").alias("position"))
     path = out_dir or fresh_dir(spark, "readable-ranking")
     text = ranked.orderBy("run_name", "position").select(
