@@ -23,7 +23,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Characters the graph-state text cannot hold in an id: space, tab, '#', ',', '[', ']', line breaks.
 STATE_UNSAFE_PATTERN = r"[ \t#,\[\]\r\n]"
 # Leading or trailing white space, Unicode separators included.
-EDGE_WS = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+WHITE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 
 def edge_fields(line: Column) -> Column:
@@ -73,7 +73,7 @@ def state_links(links_text: Column) -> Column:
 
 
 def trim_white(text: Column) -> Column:
-    return F.regexp_replace(text, EDGE_WS, "")
+    return F.regexp_replace(text, WHITE_SPACE, "")
 
 
 def url_host(url: Column) -> Column:

@@ -20,32 +20,6 @@ HOT_SHARE = 0.001
 MIN_HOT_ROWS = 1_000_000
 
 
-def heavy_keys(df: DataFrame, key: str, weights: tuple[str, ...] = (),
-               share: float = HOT_SHARE) -> DataFrame | None:
-    """Ids of ``key`` holding at least ``share`` of the rows (or of any weight column).
-
-    Returns a small local DataFrame with the single column ``key``, or None when
-    no id is hot. Both aggregations are partial, so hot ids cost nothing extra.
-    """
-    spark = df.sparkSession
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.sum(w).alias(f"_w{i}") for i, w in enumerate(weights)]
-    per_key = df.groupBy(key).agg(*aggs)
-    totals = df.agg(*([F.count(F.lit(1)).alias("_rows")] +
-                      [F.sum(w).alias(f"_w{i}") for i, w in enumerate(weights)])).first()
-    if totals is None or not totals["_rows"]:
-        return None
-    floor = max(float(MIN_HOT_ROWS), 2.0)
-    cond = F.col("_rows") >= F.lit(max(share * totals["_rows"], floor))
-    for i, _ in enumerate(weights):
-        t = totals[f"_w{i}"] or 0
-        cond = cond | (F.col(f"_w{i}") >= F.lit(max(share * t, floor)))
-    # At most 1/share ids pass each test, so this collect is bounded.
-    rows = per_key.filter(cond).select(key).collect()
-    if not rows:
-        return None
-    return spark.createDataFrame(rows, schema=per_key.select(key).schema)
-
-
 def split_by_keys(df: DataFrame, key: str, hot: DataFrame | None) -> tuple[DataFrame | None, DataFrame]:
     """Split ``df`` into (rows whose ``key`` is hot, the other rows)."""
     if hot is None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import (STATE_UNSAFE_PATTERN, edge_fields, edge_malformed_reason,
+from ..functions.text import (edge_fields, edge_malformed_reason,
                               number_text, parse_number, state_line_parts, state_links)
 from ..operators.order import with_position
 
@@ -118,11 +118,6 @@ def graph_lines(graph: DataFrame) -> DataFrame:
                                  F.lit("\t"), F.coalesce(links, F.lit(""))).alias("value"))
 
 
-def unwritable_state_nodes(graph: DataFrame) -> DataFrame:
-    """Rows whose node id the graph-state text cannot hold."""
-    return graph.where(F.col("node").cast("string").rlike(GRAPH_ID_UNSAFE))
-
-
 def write_graph(graph: DataFrame, path: str) -> None:
     """Write graph state to a new folder; refuses ids the format cannot hold."""
     bad_link = F.exists("links", lambda x: x.cast("string").rlike(GRAPH_ID_UNSAFE))

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from brute import parse_number, prune, ranks, read_states, split_edge_line, state_ranks
+from brute import prune, ranks, read_states, split_edge_line, state_ranks
 from rankweave.plans import approx, changes, crawl, edge_files, hosts, requests, state_files
 
 FOLDERS = ["sf0.001", "odd"]
