@@ -129,12 +129,11 @@ def out_degree(spark: SparkSession, tables: str) -> DataFrame:
 
 def in_degree(spark: SparkSession, tables: str) -> DataFrame:
     """Links into each page of the raw crawl and the number of distinct linking pages."""
-    links = web_links(spark, tables)
-    pairs = G.edge_pairs(links)
-    into = pairs.groupBy(F.col("dst").alias("node")).agg(
-        F.sum("n").alias("in_degree"), F.count(F.lit(1)).alias("distinct_sources"))
-    return (G.vertices(links).join(into, "node", "left")
-            .select("node", F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree"),
+    p = _node_profile(web_links(spark, tables))
+    pairs = G.edge_pairs(web_links(spark, tables))
+    sources = pairs.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("distinct_sources"))
+    return (p.join(sources, "node", "left")
+            .select("node", F.col("inn").alias("in_degree"),
                     F.coalesce("distinct_sources", F.lit(0)).cast("long").alias("distinct_sources")))
 
 
@@ -300,17 +299,25 @@ def top_contributors(spark: SparkSession, tables: str) -> DataFrame:
 
 def _node_profile(links: DataFrame) -> DataFrame:
     """Per page: out (edge occurrences leaving), distinct_out, self_loops, null_rows,
-    inn (occurrences entering); one row per page including pages with only null targets."""
+    inn (occurrences entering); one row per page including pages with only null targets.
+
+    Each link pair and each unresolved row adds its counts to the pages it
+    touches, and one partial aggregation sums them: no joins, and a hub page
+    costs one row per task before the shuffle.
+    """
     pairs = G.edge_pairs(links)
-    out = pairs.groupBy(F.col("src").alias("node")).agg(
-        F.sum("n").alias("out"), F.count(F.lit(1)).alias("distinct_out"),
-        F.sum(F.when(F.col("src") == F.col("dst"), F.col("n")).otherwise(0)).alias("self_loops"))
-    inn = pairs.groupBy(F.col("dst").alias("node")).agg(F.sum("n").alias("inn"))
-    nulls = (links.where(F.col("dst").isNull()).groupBy(F.col("src").alias("node"))
-             .agg(F.count(F.lit(1)).alias("null_rows")))
-    return (G.vertices(links).join(out, "node", "left").join(inn, "node", "left").join(nulls, "node", "left")
-            .select("node", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                              for c in ("out", "distinct_out", "self_loops", "null_rows", "inn")]))
+    zero = F.lit(0).cast("long")
+    as_src = pairs.select(F.col("src").alias("node"), F.col("n").alias("out"), F.lit(1).cast("long").alias("distinct_out"),
+                          F.when(F.col("src") == F.col("dst"), F.col("n")).otherwise(zero).alias("self_loops"),
+                          zero.alias("null_rows"), zero.alias("inn"))
+    as_dst = pairs.select(F.col("dst").alias("node"), zero.alias("out"), zero.alias("distinct_out"),
+                          zero.alias("self_loops"), zero.alias("null_rows"), F.col("n").alias("inn"))
+    unresolved = links.where(F.col("dst").isNull() & F.col("src").isNotNull()).select(
+        F.col("src").alias("node"), zero.alias("out"), zero.alias("distinct_out"), zero.alias("self_loops"),
+        F.lit(1).cast("long").alias("null_rows"), zero.alias("inn"))
+    cols = ("out", "distinct_out", "self_loops", "null_rows", "inn")
+    return (as_src.unionByName(as_dst).unionByName(unresolved).groupBy("node")
+            .agg(*[F.sum(c).cast("long").alias(c) for c in cols]))
 
 
 def graph_summary(spark: SparkSession, tables: str) -> DataFrame:
