@@ -226,9 +226,13 @@ def build_graph(pairs: DataFrame) -> DataFrame:
     """Adjacency list: ``node, rank = 1.0, links`` with every out-link target sorted
     ascending, duplicates and self-loops kept; target-only nodes get an empty list.
 
+    Takes weighted edges ``(src, dst, n)`` or plain edges ``(src, dst)``.
+
     ``links`` of one node is a single array, so a node's out-links must fit in
     one row; the ranking itself never builds these arrays.
     """
+    if "n" not in pairs.columns:
+        pairs = edge_pairs(pairs)
     targets = F.expr("array_repeat(dst, cast(n as int))")
     outs = pairs.groupBy(F.col("src").alias("node")).agg(
         F.sort_array(F.flatten(F.collect_list(targets))).alias("links"))

@@ -189,3 +189,18 @@ def until_converged(graph: RankGraph, damping: float, tolerance: float,
         if change is None or change <= tolerance:
             break
     return ranks, done
+
+
+def rank_edges(edges: DataFrame, *, iterations: int, damping: float, max_rounds: int | None = 10) -> DataFrame:
+    """The whole ranking: prune ``max_rounds`` rounds (None: until stable), lay the
+    graph out, apply ``iterations`` updates; returns ``node, rank``.
+
+    Usable with ``DataFrame.transform``:
+    ``edges.transform(lambda e: rank_edges(e, iterations=10, damping=0.15))``.
+    """
+    from . import graph as G
+
+    check_params(iterations, damping)
+    links = G.prepare_links(edges)
+    pruned = G.prune_links(links, max_rounds)
+    return pagerank(rank_graph(pruned.pairs, hot_src=links.hot_src), iterations, damping)
