@@ -64,8 +64,9 @@ def top_pages_with_urls(spark: SparkSession, tables: str) -> DataFrame:
     ranks = link_rank(spark, tables)
     top = top_k(ranks, [F.col("rank").desc(), F.col("node").asc()], 50)
     hosts = current_urls(page_urls(spark, tables)).select(F.col("node_id").alias("node"), "url", "host")
-    # At most fifty rows on the left, so the address lookup is a broadcast of those fifty.
-    return (F.broadcast(top).join(hosts, "node", "left")
+    # At most fifty pages: broadcast their ids to pick their addresses, then join two small tables.
+    wanted = hosts.join(F.broadcast(top.select("node")), "node", "left_semi")
+    return (top.join(wanted, "node", "left")
             .select(F.col("position").cast("int"), "node", "rank", "url", "host"))
 
 
