@@ -138,7 +138,7 @@ def pagerank(graph: RankGraph, iterations: int, damping: float,
     reads the previous ranks once, so the plan grows linearly. With hub
     sources an update reads them twice, so every update is saved.
     """
-    check_params(iterations, damping)
+    check_params(iterations, 0.5 if isinstance(damping, Column) else damping)
     per = steps_per_save or (1 if graph.hot is not None else STEPS_PER_SAVE)
     ranks = start if start is not None else graph.initial_ranks()
     done = 0
@@ -204,3 +204,34 @@ def rank_edges(edges: DataFrame, *, iterations: int, damping: float, max_rounds:
     links = G.prepare_links(edges)
     pruned = G.prune_links(links, max_rounds)
     return pagerank(rank_graph(pruned.pairs, hot_src=links.hot_src), iterations, damping)
+
+
+# Separates the damping index from the node id inside a combined node key.
+SWEEP_SEP = "\u0000"
+
+
+def pagerank_sweep(pairs: DataFrame, dampings: list[float], iterations: int) -> DataFrame:
+    """``damping, node, rank`` for every damping factor, computed in one ranking run.
+
+    Each node and edge is copied once per damping factor under a key that
+    combines the factor's index with the node id, and every node carries
+    its own factor, so the copies never mix and one set of jobs serves all
+    factors instead of one set per factor.
+    """
+    for d in dampings:
+        check_params(iterations, d)
+    id_type = pairs.schema["src"].dataType
+    grid = F.explode(F.array(*[F.lit(i) for i in range(len(dampings))])).alias("_i")
+
+    def key(col: str) -> Column:
+        return F.concat_ws(SWEEP_SEP, F.col("_i").cast("string"), F.col(col).cast("string"))
+
+    copies = pairs.select("src", "dst", "n", grid).select(key("src").alias("src"), key("dst").alias("dst"), "n")
+    ends = (pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
+            .distinct())
+    values = F.array(*[F.lit(float(d)) for d in dampings])
+    nodes = ends.select("node", grid).select(key("node").alias("node"), F.element_at(values, F.col("_i") + 1).alias("d"))
+    ranks = pagerank(rank_graph(copies, nodes=nodes), iterations, F.col("d"))
+    index = F.substring_index(F.col("node"), SWEEP_SEP, 1).cast("int")
+    node = F.col("node").substr(F.instr(F.col("node"), SWEEP_SEP) + F.lit(1), F.length(F.col("node")) + F.lit(1))
+    return ranks.select(F.element_at(values, index + 1).alias("damping"), node.cast(id_type).alias("node"), "rank")

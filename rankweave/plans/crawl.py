@@ -233,11 +233,22 @@ def _places_desc(ranks: DataFrame, name: str) -> DataFrame:
     return with_position(ranks, [F.col("rank").desc(), F.col("node").asc()], name)
 
 
+def _low_and_high(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """Ranks at damping 0.15 and 0.85 from one ranking run over both."""
+    pruned = G.prune_links(G.prepare_links(crawl_edges(spark, tables)), PRUNING_ROUNDS)
+    both = R.pagerank_sweep(pruned.pairs, [DEFAULT_DAMPING, TEXTBOOK_DAMPING], ITERATIONS)
+
+    def pick(d: float) -> DataFrame:
+        return both.where(F.col("damping") == F.lit(d)).select("node", "rank")
+
+    return pick(DEFAULT_DAMPING), pick(TEXTBOOK_DAMPING)
+
+
 def damping_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Rank and place of each page under damping 0.15 and 0.85."""
-    rc = ranked_crawl(crawl_edges(spark, tables))
-    low = _places_desc(R.pagerank(rc.graph, ITERATIONS, DEFAULT_DAMPING), "place_low")
-    high = _places_desc(R.pagerank(rc.graph, ITERATIONS, TEXTBOOK_DAMPING), "place_high")
+    low_ranks, high_ranks = _low_and_high(spark, tables)
+    low = _places_desc(low_ranks, "place_low")
+    high = _places_desc(high_ranks, "place_high")
     return (low.withColumnRenamed("rank", "rank_low")
             .join(high.withColumnRenamed("rank", "rank_high"), "node")
             .select("node", "rank_low", "rank_high", "place_low", "place_high"))
@@ -257,9 +268,9 @@ def _tied_positions(ranks: DataFrame, name: str) -> DataFrame:
 
 def rank_correlation(spark: SparkSession, tables: str) -> DataFrame:
     """Spearman correlation between the rankings at damping 0.15 and 0.85."""
-    rc = ranked_crawl(crawl_edges(spark, tables))
-    low = _tied_positions(R.pagerank(rc.graph, ITERATIONS, DEFAULT_DAMPING), "x")
-    high = _tied_positions(R.pagerank(rc.graph, ITERATIONS, TEXTBOOK_DAMPING), "y")
+    low_ranks, high_ranks = _low_and_high(spark, tables)
+    low = _tied_positions(low_ranks, "x")
+    high = _tied_positions(high_ranks, "y")
     both = low.join(high, "node")
     stats = both.agg(F.count(F.lit(1)).alias("nodes"), F.corr("x", "y").alias("r"),
                      F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"))
@@ -268,15 +279,12 @@ def rank_correlation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def damping_sweep(spark: SparkSession, tables: str) -> DataFrame:
-    """The ten best pages for each damping 0.05, 0.15, ..., 0.95."""
-    rc = ranked_crawl(crawl_edges(spark, tables))
-    out = None
-    for i in range(10):
-        d = round(0.05 + 0.1 * i, 2)
-        top = top_k(R.pagerank(rc.graph, ITERATIONS, d), [F.col("rank").desc(), F.col("node").asc()], 10, "place")
-        top = top.select(F.lit(d).alias("damping"), F.col("place").cast("int"), "node", "rank")
-        out = top if out is None else out.unionByName(top)
-    return out
+    """The ten best pages for each damping 0.05, 0.15, ..., 0.95, from one ranking run."""
+    pruned = G.prune_links(G.prepare_links(crawl_edges(spark, tables)), PRUNING_ROUNDS)
+    dampings = [round(0.05 + 0.1 * i, 2) for i in range(10)]
+    ranks = R.pagerank_sweep(pruned.pairs, dampings, ITERATIONS)
+    top = top_k_per_group(ranks, ["damping"], [F.col("rank").desc(), F.col("node").asc()], 10)
+    return top.select("damping", F.col("place").cast("int"), "node", "rank")
 
 
 def top_contributors(spark: SparkSession, tables: str) -> DataFrame:
