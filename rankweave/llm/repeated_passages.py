@@ -199,7 +199,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -
     grouped = stretches("some").repartition(parts, "anchor").sortWithinPartitions("anchor")
     ranges = grouped.mapInArrow(_subtrees(length), f"{kind} start long, stop long")
     single = tables.stored(stretches("many").select("doc_id", "version", "first", F.posexplode("windows").alias("nth", "window")))
-    least = single.groupBy("window").agg(F.min("doc_id").alias("least"))
+    # Written down first, so that the join can split windows which very many documents have.
+    least = tables.stored(single.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+                          .where("least < most").drop("most"))
     start = F.col("first") + F.col("nth")
     again = single.join(least, "window").where("least < doc_id").select(
         "doc_id", "version", start.alias("start"), (start + length).alias("stop"))
