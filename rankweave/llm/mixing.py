@@ -16,7 +16,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_EPOCHS = 2
 SEED = 17
-_BITS, _BIN_BITS = 52, 38  # keys are whole numbers under 2^52, in 2^14 bins
+_BITS, _BIN_BITS = 52, 40  # keys are whole numbers under 2^52, in 2^12 bins
 
 
 def size_in_words(text: Column) -> Column:

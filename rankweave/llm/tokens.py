@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 
 from rankweave.llm.words import coded
 
-CACHE_WORDS = 500_000
-SLICE_BYTES = 6 << 20
+CACHE_WORDS = 250_000
+SLICE_BYTES = 4 << 20
 
 # How byte-level BPE splits text before it merges bytes, as published with the vocabulary.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
