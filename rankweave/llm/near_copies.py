@@ -66,7 +66,23 @@ def _flips(width: int, radius: int) -> list[int]:
 
 
 def _long(mask: int) -> Column:
-    return F.lit(mask - (1 << 64) if mask >> 63 else mask)
+    return F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long")
+
+
+def _masks(width: int, radius: int) -> Column:
+    """The flips as an array of ``(mask, top, size)``: highest bit, 0 if none, and number of bits."""
+    return F.array(*[F.struct(_long(m).alias("mask"), _long(1 << m.bit_length() >> 1).alias("top"), F.lit(m.bit_count()).alias("size"))
+                     for m in _flips(width, radius)])
+
+
+def _looks(segment: int, part: Column, masks: Column) -> Column:
+    """The table entries that a fingerprint looks up for one segment.
+
+    Of two that differ by a mask, the one that has its highest bit looks for the other.
+    """
+    asked = F.filter(masks, lambda m: (m["size"] == 0) | (part.bitwiseAND(m["top"]) != 0))
+    return F.transform(asked, lambda m: F.struct(F.lit(segment).alias("segment"), part.bitwiseXOR(m["mask"]).alias("value"),
+                                                 (m["size"] > 0).alias("flipped")))
 
 
 def near_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS, crowd: int = CROWD) -> DataFrame:
@@ -88,12 +104,8 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS, segments: int
         bits = width if i < segments - 1 else 64 - i * width
         part = F.shiftrightunsigned("fp", i * width).bitwiseAND(_long((1 << bits) - 1))
         kept.append(F.struct(F.lit(i).alias("segment"), part.alias("value")))
-        for mask in _flips(bits, reach):
-            # Of two that differ by a mask, the one with its highest bit looks for the other.
-            looks = part.bitwiseAND(_long(1 << max(mask.bit_length() - 1, 0))) != 0 if mask else F.lit(True)
-            looked.append(F.when(looks, F.struct(F.lit(i).alias("segment"), part.bitwiseXOR(_long(mask)).alias("value"),
-                                                 F.lit(mask != 0).alias("flipped"))))
-    looks = fingerprints.select("fp", F.explode(F.array_compact(F.array(*looked))).alias("at")).select("fp", "at.*")
+        looked.append(_looks(i, part, _masks(bits, reach)))
+    looks = fingerprints.select("fp", F.explode(F.concat(*looked)).alias("at")).select("fp", "at.*")
     table = fingerprints.select(F.col("fp").alias("other"), F.explode(F.array(*kept)).alias("at")).select("other", "at.*")
     crowded = tables.stored(table.groupBy("segment", "value").count().where(F.col("count") > crowd).drop("count"))
     distance = F.bit_count(F.col("fp").bitwiseXOR(F.col("other")))
@@ -107,9 +119,9 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS, segments: int
 def _halfway(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """Links each fingerprint to one that is near the same value halfway between them."""
     near = max_bits // 2
-    balls = [F.struct(F.col("fp").bitwiseXOR(_long(m)).alias("value"), F.lit(m.bit_count() <= near).alias("inner"))
-             for m in _flips(64, max_bits - near)]
-    around = fingerprints.select("fp", F.explode(F.array(*balls)).alias("at")).select("fp", "at.*")
+    fp = F.col("fp")
+    ball = F.transform(_masks(64, max_bits - near), lambda m: F.struct(fp.bitwiseXOR(m["mask"]).alias("value"), (m["size"] <= near).alias("inner")))
+    around = fingerprints.select("fp", F.explode(ball).alias("at")).select("fp", "at.*")
     # No more fingerprints lie around a value than a ball has, so these lists are short.
     groups = around.groupBy("value").agg(F.min(F.when(F.col("inner"), F.col("fp"))).alias("a"), F.collect_list("fp").alias("all"))
     return groups.where("a is not null and size(all) > 1").select("a", F.explode("all").alias("b")).where("a <> b")
@@ -118,8 +130,9 @@ def _halfway(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, fp, root, component_id)`` for every row: the smallest id that near copies lead to.
 
-    ``root`` is a fingerprint that names the component even where ids repeat. Copies count once in the search, whatever their number. Null ids are passed over unless a
-    component has no other, and then its id is null.
+    ``root`` is a fingerprint that names the component even where ids repeat. Copies count once in
+    the search, whatever their number. Null ids are passed over unless a component has no other,
+    and then its id is null.
     """
     rows = tables.stored(docs.select("doc_id", fingerprint(docs["text"], shingle).alias("fp")))
     distinct = tables.stored(rows.groupBy("fp").agg(F.min("doc_id").alias("smallest")))
