@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_action
 from ..operators import rank as R
-from ..session import fresh_dir
 from .crawl import ITERATIONS, DEFAULT_DAMPING, crawl_edges, crawl_ranks, ranked_crawl
-from .output import write_once
+from .output import new_version, write_result
 
 VALID_ACTIONS = ("add", "remove")
 
@@ -41,8 +40,8 @@ def valid_changes(changes: DataFrame) -> DataFrame:
 def clean_link_changes(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Valid changes, one per change_id; invalid ones are written once each to a quarantine table."""
     norm = normalise_changes(link_changes(spark, tables))
-    path = out_dir or fresh_dir(spark, "change-quarantine")
-    write_once(norm.where(~F.col("valid")).drop("valid"), path)
+    path = new_version(spark, out_dir, "change-quarantine")
+    write_result(norm.where(~F.col("valid")).drop("valid"), path)
     return norm.where("valid").drop("valid")
 
 
@@ -71,12 +70,12 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
 def apply_link_changes(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """The crawl's link set after all changes, upserted into a link table.
 
-    The table is rebuilt from the base links and the full change set, so
-    re-running with the same changes writes the same rows.
+    Each run writes a new version of the table from the base links and the full
+    change set, so the same changes give the same rows and new ones take effect.
     """
     result = apply_changes(base_pairs(spark, tables), valid_changes(link_changes(spark, tables)))
-    path = out_dir or fresh_dir(spark, "links")
-    write_once(result, path)
+    path = new_version(spark, out_dir, "links")
+    write_result(result, path)
     return spark.read.parquet(path)
 
 
@@ -100,9 +99,10 @@ def change_lag_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def late_change_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Per day of change: valid changes, those over an hour late, and the largest delay."""
+    """Per UTC day of change: valid changes, those over an hour late, and the largest delay."""
     d = _delays(spark, tables)
-    return d.groupBy(F.to_date("changed_at").alias("day")).agg(
+    day = F.date_from_unix_date(F.floor(F.unix_micros("changed_at") / F.lit(86_400_000_000)).cast("int"))
+    return d.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.sum(F.when(F.col("delay") > 3600.0, 1).otherwise(0)).cast("long").alias("late"),
         F.floor(F.max("delay")).cast("long").alias("max_delay_seconds"))

@@ -18,7 +18,7 @@ from ..operators import graph as G
 from ..operators import rank as R
 from ..operators.order import top_k, top_k_per_group, with_position
 from ..session import fresh_dir
-from .output import committed, write_once
+from .output import committed, input_mark, new_version, write_result
 from ..sources import text as T
 
 DEFAULT_DAMPING = 0.15
@@ -87,7 +87,10 @@ def prune_until_stable(spark: SparkSession, tables: str) -> DataFrame:
 
 def pruning_rounds(spark: SparkSession, tables: str) -> DataFrame:
     """Per pruning round: links and pages removed and links left, until stable."""
-    links = G.prepare_links(crawl_edges(spark, tables))
+    return pruning_report(G.prepare_links(crawl_edges(spark, tables)))
+
+
+def pruning_report(links: G.Links) -> DataFrame:
     depths, _ = G.prune_depths(links)
     # Round k removes the edges whose target has alive == k - 1; core targets never go.
     target_alive = (links.pairs.join(depths.select(F.col("node").alias("dst"), "alive", "core"), "dst")
@@ -172,7 +175,7 @@ def rank_history(spark: SparkSession, tables: str, out_dir: str | None = None) -
     """Every node's rank at iterations 0 to 10, also written as a table partitioned by iteration."""
     rc = ranked_crawl(crawl_edges(spark, tables))
     history = R.rank_history(rc.graph, ITERATIONS, DEFAULT_DAMPING)
-    path = out_dir or fresh_dir(spark, "rank-history")
+    path = new_version(spark, out_dir, "rank-history")
     history.write.mode("error").partitionBy("iteration").parquet(path)
     return spark.read.parquet(path).select(F.col("iteration").cast("int"), "node", "rank")
 
@@ -328,6 +331,18 @@ def _node_profile(links: DataFrame) -> DataFrame:
             .agg(*[F.sum(c).cast("long").alias(c) for c in cols]))
 
 
+def anchor_search_index(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """For each word of the link texts, the pages linked with it and their ranks.
+
+    The index is written in order of its words, so looking one up reads few files."""
+    texts = web_links(spark, tables).where("dst is not null").select(F.col("dst").alias("node"), F.explode(F.array_distinct(
+        F.split(F.lower("anchor"), r"\p{IsWhite_Space}+"))).alias("word")).where("word <> ''")
+    hits = texts.groupBy("word", "node").agg(F.count(F.lit(1)).alias("links"))
+    path = new_version(spark, out_dir, "anchor-index")
+    write_result(hits.join(link_rank(spark, tables), "node", "left").select("word", "node", "links", "rank").orderBy("word", "node"), path)
+    return spark.read.parquet(path)
+
+
 def graph_summary(spark: SparkSession, tables: str) -> DataFrame:
     """One-row profile of the raw crawl graph."""
     p = _node_profile(web_links(spark, tables))
@@ -366,7 +381,7 @@ def duplicate_links(spark: SparkSession, tables: str) -> DataFrame:
 
 def write_edges(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Write the crawl links as edge text and read the folder back."""
-    path = out_dir or fresh_dir(spark, "edges")
+    path = new_version(spark, out_dir, "edges")
     T.write_edges(crawl_edges(spark, tables), path)
     return T.read_edges(path, spark)
 
@@ -374,14 +389,14 @@ def write_edges(spark: SparkSession, tables: str, out_dir: str | None = None) ->
 def write_graph(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Write the pruned graph state as text and read it back."""
     pruned = G.prune_links(G.prepare_links(crawl_edges(spark, tables)), PRUNING_ROUNDS)
-    path = out_dir or fresh_dir(spark, "graph")
+    path = new_version(spark, out_dir, "graph")
     T.write_graph(G.build_graph(pruned.pairs), path)
     return T.read_graph(path, spark)
 
 
 def write_ranking(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Write the final ranking as ordered text and read it back with line positions."""
-    path = out_dir or fresh_dir(spark, "ranking")
+    path = new_version(spark, out_dir, "ranking")
     T.write_ranking(link_rank(spark, tables), path)
     back = T.read_ranking_folder(spark, path)
     return back.select("position", F.col("node").cast("long").alias("node"), "rank")
@@ -391,15 +406,20 @@ def write_ranking(spark: SparkSession, tables: str, out_dir: str | None = None)
 
 def rank_link_table(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Whole job on the typed links: write the pruned links and a ranking table sorted by rank."""
-    root = out_dir or fresh_dir(spark, "rank-link-table")
+    root = new_version(spark, out_dir, "rank-link-table")
     edges = crawl_edges(spark, tables)
     rc = ranked_crawl(edges)
-    write_once(G.edge_occurrences(edges, rc.pruned), f"{root}/pruned_links")
+    write_result(G.edge_occurrences(edges, rc.pruned), f"{root}/pruned_links")
     ranks = R.pagerank(rc.graph, ITERATIONS, DEFAULT_DAMPING)
-    write_once(ranks.orderBy(F.col("rank").asc(), F.col("node").asc()), f"{root}/ranking")
+    write_result(ranks.orderBy(F.col("rank").asc(), F.col("node").asc()), f"{root}/ranking")
     return spark.read.parquet(f"{root}/ranking")
 
 
+def _write_step(df: DataFrame, path: str) -> None:
+    """One step of a resumable run; an uncommitted attempt at the same step is written over."""
+    df.write.mode("overwrite").parquet(path)
+
+
 class StopRequested(Exception):
     """Raised by ``resume_link_rank`` when asked to stop after an iteration."""
 
@@ -410,14 +430,16 @@ def resume_link_rank(spark: SparkSession, tables: str, out_dir: str | None = Non
 
     The pruned links are saved once; the ranks after each update are saved
     as their own committed folder. On restart the job reuses the saved links,
-    continues from the last committed iteration, and ignores any folder a
-    stop left half written.
+    continues from the last committed iteration, and replaces what a stop left
+    half written.
     """
-    root = out_dir or fresh_dir(spark, "resume-link-rank")
+    # New links start a run of their own; the same links go on where the last run stopped.
+    base = out_dir or fresh_dir(spark, "resume-link-rank")
+    root = f"{base}/run={input_mark(web_links(spark, tables))}"
     links_path = f"{root}/pruned_pairs"
     if not committed(spark, links_path):
         pruned = G.prune_links(G.prepare_links(crawl_edges(spark, tables)), PRUNING_ROUNDS)
-        write_once(pruned.pairs, links_path)
+        _write_step(pruned.pairs, links_path)
     graph = R.rank_graph(spark.read.parquet(links_path))
     done = 0
     for i in range(ITERATIONS, 0, -1):
@@ -428,7 +450,7 @@ def resume_link_rank(spark: SparkSession, tables: str, out_dir: str | None = Non
              else spark.read.parquet(f"{root}/ranks/iteration={done}"))
     for i in range(done + 1, ITERATIONS + 1):
         nxt = R.rank_step(graph, ranks, DEFAULT_DAMPING)
-        write_once(nxt, f"{root}/ranks/iteration={i}")
+        _write_step(nxt, f"{root}/ranks/iteration={i}")
         ranks = spark.read.parquet(f"{root}/ranks/iteration={i}")
         if stop_after is not None and i >= stop_after and i < ITERATIONS:
             raise StopRequested(f"stopped after iteration {i}")

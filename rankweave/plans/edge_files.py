@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from ..functions.text import STATE_UNSAFE_PATTERN
 from ..operators import graph as G
 from ..operators import rank as R
-from ..session import fresh_dir
 from ..sources import text as T
 from .crawl import ITERATIONS, PRUNING_ROUNDS, DEFAULT_DAMPING
-from .output import write_once
+from .output import new_version, write_result
 
 
 def edge_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,16 +68,16 @@ def unwritable_ids(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_edge_files(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Typed edge table plus a quarantine table of malformed lines.
 
-    Each output is written by one job that either commits whole or is
-    rewritten on restart, and both derive from the same lines, so after any
-    stop and restart every line is in exactly one of the two tables.
+    Each run writes both tables anew from all delivered lines, the edges last.
+    The newest version with committed edges has every line in exactly one of
+    the two, whatever was delivered or stopped before.
     """
-    root = out_dir or fresh_dir(spark, "ingest")
+    root = new_version(spark, out_dir, "ingest")
     parsed = T.parse_edge_lines(unique_lines(edge_lines(spark, tables)))
     edges = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "src", "dst")
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    write_once(edges, f"{root}/edges")
-    write_once(bad, f"{root}/quarantine")
+    write_result(bad, f"{root}/quarantine")
+    write_result(edges, f"{root}/edges")
     return spark.read.parquet(f"{root}/edges")
 
 
@@ -90,33 +89,53 @@ def _pruned_text_edges(spark: SparkSession, tables: str) -> tuple[DataFrame, G.P
 def prune_edge_files(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Parse, prune ten rounds, write the surviving edges as text and read them back."""
     edges, pruned = _pruned_text_edges(spark, tables)
-    path = out_dir or fresh_dir(spark, "pruned-edges")
+    path = new_version(spark, out_dir, "pruned-edges")
     T.write_edges(G.edge_occurrences(edges, pruned), path)
     return T.read_edges(path, spark)
 
 
 def build_state_files(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Graph state of the pruned text edges; writable nodes are written as state text,
-    nodes whose ids the text cannot hold are listed in a side table."""
+    """Graph state of the pruned text edges, written as state text.
+
+    Nodes whose own id or one of whose link targets the text cannot hold are
+    kept whole in a side table instead."""
     _, pruned = _pruned_text_edges(spark, tables)
     graph = G.build_graph(pruned.pairs)
-    root = out_dir or fresh_dir(spark, "state")
-    unsafe = graph.where(F.col("node").rlike(T.GRAPH_ID_UNSAFE))
-    T.graph_lines(graph.join(unsafe.select("node"), "node", "left_anti")).write.mode("error").text(f"{root}/state_0")
-    unsafe.select("node").write.mode("error").parquet(f"{root}/unwritable")
+    root = new_version(spark, out_dir, "state")
+    unsafe = F.col("node").rlike(T.GRAPH_ID_UNSAFE) | F.exists("links", lambda x: x.rlike(T.GRAPH_ID_UNSAFE))
+    write_result(graph.where(unsafe), f"{root}/unwritable")
+    T.graph_lines(graph.where(~unsafe)).write.mode("error").text(f"{root}/state_0")
     return graph
 
 
-def rank_edge_files(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Whole job on edge text: parse, prune, write pruned edges, rank ten times keeping
-    every iteration, write the ranking as ordered text; returns the final ranks."""
-    root = out_dir or fresh_dir(spark, "rank-edge-files")
-    edges, pruned = _pruned_text_edges(spark, tables)
+def _rank_to_folder(edges: DataFrame, root: str) -> None:
+    """Prune ten rounds, rank ten times, and write ``pruned``, ``history`` and ``ranking`` under ``root``."""
+    pruned = G.prune_links(G.prepare_links(edges), PRUNING_ROUNDS)
     G.edge_occurrences(edges, pruned).select(
         F.concat_ws("\t", "src", "dst").alias("value")).write.mode("error").text(f"{root}/pruned")
     graph = R.rank_graph(pruned.pairs, hot_src=pruned.links.hot_src)
-    history = R.rank_history(graph, ITERATIONS, DEFAULT_DAMPING)
-    history.write.mode("error").partitionBy("iteration").parquet(f"{root}/history")
-    final = spark.read.parquet(f"{root}/history").where(F.col("iteration") == ITERATIONS).select("node", "rank")
-    T.write_ranking(final, f"{root}/ranking")
-    return final
+    write_result(R.rank_history(graph, ITERATIONS, DEFAULT_DAMPING), f"{root}/history", partition_by=("iteration",))
+    T.write_ranking(_last_ranks(edges.sparkSession, root), f"{root}/ranking")
+
+
+def _last_ranks(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/history").where(F.col("iteration") == ITERATIONS).select("node", "rank")
+
+
+def rank_edge_files(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Whole job on edge text: parse, prune, write pruned edges, rank ten times keeping
+    every iteration, write the ranking as ordered text; returns the final ranks."""
+    root = new_version(spark, out_dir, "rank-edge-files")
+    _rank_to_folder(read_edges(spark, tables), root)
+    return _last_ranks(spark, root)
+
+
+def rank_text_folder(spark: SparkSession, in_dir: str, out_prefix: str) -> DataFrame:
+    """Whole job from a folder of edge-list files to results under ``out_prefix``.
+
+    Writes the pruned edges, the ranks of every iteration and the ranking as
+    ``rank<TAB>node`` lines; returns those lines as ``position, node, rank``.
+    """
+    root = new_version(spark, out_prefix, "rank-text-folder")
+    _rank_to_folder(T.read_edges(in_dir, spark), root)
+    return T.read_ranking_folder(spark, f"{root}/ranking")

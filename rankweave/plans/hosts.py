@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_white, url_host, url_key
+from ..operators import graph as G
 from ..operators.order import top_k, top_k_per_group
-from .crawl import crawl_edges, crawl_ranks, link_rank
+from .crawl import crawl_edges, crawl_ranks, link_rank, pruning_report
 
 
 def page_urls(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,3 +84,14 @@ def host_edges(spark: SparkSession, tables: str) -> DataFrame:
 def host_graph_rank(spark: SparkSession, tables: str) -> DataFrame:
     """Rank hosts: page links collapsed to host links, then the whole ranking job."""
     return crawl_ranks(host_edges(spark, tables)).select(F.col("node").alias("host"), "rank")
+
+
+def host_pruning_rounds(spark: SparkSession, tables: str) -> DataFrame:
+    """What each pruning round removes from the host graph, from the whole graph (round 0) until stable."""
+    links = G.prepare_links(host_edges(spark, tables))
+    total = links.pairs.select(F.explode(F.array("src", "dst")).alias("host")).distinct().count()
+    removed = pruning_report(links).select("round", "edges_removed", F.col("nodes_removed").alias("hosts_removed"), "edges_left")
+    first = spark.createDataFrame([(0, 0, 0, links.edge_count or 0)], "round int, edges_removed long, hosts_removed long, edges_left long")
+    # One row per round.
+    so_far = F.sum("hosts_removed").over(Window.orderBy("round"))
+    return first.unionByName(removed).withColumn("hosts_left", F.lit(total) - so_far)

@@ -8,16 +8,13 @@ is validated before any ranking starts.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_white
-from ..session import fresh_dir
 from .crawl import crawl_edges, crawl_ranks
 from .edge_files import read_edges
-from .output import write_once
+from .output import new_version, write_result
 
 SOURCES = ("web_links", "edge_lines")
 
@@ -44,32 +41,29 @@ def validate_run_requests(spark: SparkSession, tables: str, out_dir: str | None
     """Every request with its cleaned parameters and whether it may run; rejected
     requests are written with their reason."""
     checked = checked_requests(run_requests(spark, tables))
-    path = out_dir or fresh_dir(spark, "rejected-requests")
-    write_once(checked.where(~F.col("valid")), path)
+    path = new_version(spark, out_dir, "rejected-requests")
+    write_result(checked.where(~F.col("valid")), path)
     return checked.drop("reason")
 
 
 def run_requested_rankings(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole ranking job once per valid request and write one ranking per request."""
-    root = out_dir or fresh_dir(spark, "requested-rankings")
+    root = new_version(spark, out_dir, "requested-rankings")
     checked = checked_requests(run_requests(spark, tables))
-    write_once(checked.where(~F.col("valid")), f"{root}/rejected")
+    write_result(checked.where(~F.col("valid")), f"{root}/rejected")
     # Requests are a small parameter table; each valid one becomes its own Spark job.
     requests = checked.where("valid").orderBy("request_id").collect()
-    out = None
-    for req in requests:
-        damping = float(req["damping"])
-        if math.isnan(damping):
-            continue
+    written = []
+    for i, req in enumerate(requests):
         if req["edge_source"] == "web_links":
             edges = crawl_edges(spark, tables)
         else:
             edges = read_edges(spark, tables)
-        ranks = crawl_ranks(edges, damping, int(req["iterations"]), req["max_rounds"])
-        rows = ranks.select(F.lit(req["request_id"]).alias("request_id"),
-                            F.col("node").cast("string").alias("node"), "rank")
-        write_once(rows, f"{root}/ranking/request_id={req['request_id']}")
-        out = rows if out is None else out.unionByName(rows)
-    if out is None:
+        ranks = crawl_ranks(edges, float(req["damping"]), int(req["iterations"]), req["max_rounds"])
+        # The id stays a column: as a folder name it would be read back as a number where it looks like one.
+        written.append(f"{root}/ranking/{i:04d}")
+        write_result(ranks.select(F.lit(req["request_id"]).alias("request_id"),
+                                  F.col("node").cast("string").alias("node"), "rank"), written[-1])
+    if not written:
         return spark.createDataFrame([], "request_id string, node string, rank double")
-    return spark.read.parquet(f"{root}/ranking").select("request_id", "node", "rank")
+    return spark.read.parquet(*written)

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from ..operators import rank as R
 from ..operators.order import with_position
-from ..session import fresh_dir, save_table
+from ..session import save_table
 from ..sources import text as T
 from .crawl import ITERATIONS, DEFAULT_DAMPING
-from .output import write_once
+from .output import new_version, write_result
 
 # Separates the run from the node id inside a combined node key.
 KEY_SEP = "\u0000"
@@ -71,8 +71,8 @@ def quarantine_state_lines(spark: SparkSession, tables: str, out_dir: str | None
                   F.when(F.col("copies") > 1, F.lit("repeat")))))
     report = marked.where(F.col("reason").isNotNull()).select(
         "run_name", "iteration", "line", "reason", F.col("copies").cast("long"))
-    path = out_dir or fresh_dir(spark, "state-quarantine")
-    write_once(report, path)
+    path = new_version(spark, out_dir, "state-quarantine")
+    write_result(report, path)
     return spark.read.parquet(path)
 
 
@@ -115,13 +115,13 @@ def _write_state(joined: DataFrame, path: str, partition_by: tuple[str, ...] = (
     text = joined.select(*partition_by, F.concat(
         F.col("node"), F.lit(" "), F.col("rank").cast("string"), F.lit("\t"),
         F.array_join("links", "#")).alias("value"))
-    write_once(text, path, fmt="text", partition_by=partition_by)
+    write_result(text, path, fmt="text", partition_by=partition_by)
 
 
 def iterate_state_files(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Ten updates at 0.15 on each fit run's iteration-0 state, every iteration kept
     and written as its own state folder."""
-    root = out_dir or fresh_dir(spark, "iterate-state")
+    root = new_version(spark, out_dir, "iterate-state")
     g = read_graph(spark, tables).where(F.col("run_name").startswith("fit-") & (F.col("iteration") == 0))
     pairs, nodes = _run_graph(g)
     graph = R.rank_graph(pairs, nodes=nodes)
@@ -151,17 +151,17 @@ def readable_ranking(spark: SparkSession, tables: str, out_dir: str | None = Non
     first = placed.groupBy("run_name").agg(F.min("_g").alias("_first"))
     ranked = placed.join(F.broadcast(first), "run_name").select(
         "run_name", "node", "rank", (F.col("_g") - F.col("_first") + 1).cast("int").alias("position"))
-    path = out_dir or fresh_dir(spark, "readable-ranking")
+    path = new_version(spark, out_dir, "readable-ranking")
     text = ranked.orderBy("run_name", "position").select(
         "run_name", F.concat(F.col("rank").cast("string"), F.lit("\t"), F.col("node")).alias("value"))
-    write_once(text, path, fmt="text", partition_by=("run_name",))
+    write_result(text, path, fmt="text", partition_by=("run_name",))
     return ranked
 
 
 def resume_stopped_run(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Continue each stopped run from its last saved iteration k to iteration ten,
     writing iterations k+1 to 10 as new state folders."""
-    root = out_dir or fresh_dir(spark, "resume")
+    root = new_version(spark, out_dir, "resume")
     g = _stop_runs(spark, tables)
     pairs, nodes = _run_graph(g)
     remaining = g.groupBy("run_name").agg((F.lit(ITERATIONS) - F.max("iteration")).alias("todo"))

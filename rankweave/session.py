@@ -43,15 +43,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Uses ``spark.checkpoint.dir``; when the session names none, falls back to
-    a folder inside the table warehouse, which a cluster keeps on shared
-    storage as well.
+    Uses ``spark.checkpoint.dir``; where the session names none, a local master
+    falls back to a folder inside the table warehouse, and a cluster is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root and required:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/rankweave-checkpoints"
         if root:
             sc.setCheckpointDir(root)
@@ -65,13 +66,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to reliable storage and cut its lineage.
+    """Write ``df`` to the shared folder and read it back, which cuts its lineage.
 
-    Reliable checkpoints keep the physical partitioning, so a table
-    hash-partitioned before the cut still joins without a new shuffle.
+    Each row is computed once; a checkpoint would compute the last stage twice.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "cut")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import clean_action
 from ..plans.crawl import crawl_ranks
+from ..plans.output import exists
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -46,17 +47,18 @@ def start_quarantine(stream: DataFrame, path: str, checkpoint: str, available_no
 
 
 def latest_changes(stream: DataFrame) -> DataFrame:
-    """Streaming ``src, dst, last`` with the latest valid change of each changed link."""
-    valid = _normalised(stream).where("valid").drop("valid").dropDuplicates(["change_id"])
+    """Streaming ``src, dst, last`` with the latest valid change of each changed link.
+
+    A redelivered change does not move a maximum, so no ids are remembered."""
+    valid = _normalised(stream).where("valid").drop("valid")
     return valid.groupBy("src", "dst").agg(F.max(F.struct("changed_at", "change_id", "action")).alias("last"))
 
 
 def link_state(spark: SparkSession, root: str) -> DataFrame | None:
     """Latest change per link over all batches written so far, or None before the first."""
-    try:
-        updates = spark.read.parquet(f"{root}/state")
-    except Exception:
+    if not exists(spark, f"{root}/state"):
         return None
+    updates = spark.read.parquet(f"{root}/state")
     return updates.groupBy("src", "dst").agg(F.max("last").alias("last"))
 
 

@@ -21,7 +21,7 @@ class EdgeLineSink:
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_edge_lines(batch.dropDuplicates(["file_name", "line_no"]))
+        parsed = parse_edge_lines(batch)
         parsed = parsed.persist()
         (parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "src", "dst")
          .write.mode("overwrite").parquet(f"{self.root}/edges/batch_id={batch_id}"))
@@ -31,7 +31,9 @@ class EdgeLineSink:
 
 
 def start_edge_ingest(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(EdgeLineSink(root)).option("checkpointLocation", checkpoint)
+    # Across batches too: a line that lands again with another file counts once.
+    lines = stream.dropDuplicates(["file_name", "line_no"])
+    writer = lines.writeStream.foreachBatch(EdgeLineSink(root)).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
