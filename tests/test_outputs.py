@@ -120,7 +120,7 @@ def test_anchor_search_index(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     expected = Counter()
     for r in crawl.web_links(spark, tables).where("dst is not null and anchor is not null").collect():
-        for word in {w for w in re.split(r"[\t-\r \x85\xa0  -     　]+", r["anchor"].lower()) if w}:
+        for word in {w for w in re.split(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+", r["anchor"].lower()) if w}:
             expected[word, r["dst"]] += 1
     got = crawl.anchor_search_index(spark, tables).collect()
     assert {(r["word"], r["node"]): r["links"] for r in got} == expected
