@@ -28,7 +28,7 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back, so that nothing is computed again."""
     folder = fresh_dir(df.sparkSession, "llm")
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
