@@ -100,15 +100,17 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     repeats, one of its texts stands for it there; rows without an id get no replacement.
     """
     docs = tables.documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("vector", multiset_hash(paragraphs(F.col("text"))))
     cut = F.floor(F.length("text") / 3).cast("int")
-    wanted = following(docs.select("doc_id").where("doc_id is not null").distinct())
-    sizes = docs.groupBy("doc_id").agg(F.max(cut).alias("most"))
-    wanted = wanted.join(sizes, "doc_id").select(F.col("doc_id").alias("taker"), "next_id", "most")
-    one = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    given = docs.withColumn("nth", one).where("nth = 1").join(wanted, F.col("doc_id") == F.col("next_id")).select(
+    sizes = tables.stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.max(cut).alias("most")))
+    wanted = following(sizes.select("doc_id")).join(sizes, "doc_id").select(F.col("doc_id").alias("taker"), "next_id", "most")
+    docs = docs.withColumn("vector", multiset_hash(paragraphs(F.col("text"))))
+    # Givers and takers are the same rows with the same columns, so Spark shuffles the texts only once.
+    placed = docs.where("doc_id is not null").repartition("doc_id")
+    earlier = F.lag("doc_id").over(Window.partitionBy("doc_id").orderBy("text"))
+    given = placed.withColumn("earlier", earlier).where("earlier is null").join(wanted, F.col("doc_id") == F.col("next_id")).select(
         "taker", F.substring("text", F.lit(1), F.col("most")).alias("start"), F.col("vector").alias("next_vector"))
-    both = docs.join(given, F.col("doc_id") == F.col("taker"), "left")
+    both = placed.join(given, F.col("doc_id") == F.col("taker")).drop("taker").unionByName(
+        docs.where("doc_id is null"), allowMissingColumns=True)
     kept = F.substring("text", F.lit(1), F.length("text") - cut)
     edited = both.withColumn("edited", F.concat(kept, F.substring(F.coalesce("start", F.lit("")), F.lit(1), cut)))
     edited = edited.withColumn("edited_vector", multiset_hash(paragraphs(F.col("edited"))))
