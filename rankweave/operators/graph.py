@@ -104,7 +104,7 @@ class TargetIndex:
     def with_targets_in(self, nodes: DataFrame) -> DataFrame:
         """Edges whose target is in ``nodes`` (column ``node``)."""
         t = nodes.select(F.col("node").alias("dst"))
-        out = self.cold.join(t.hint("shuffle_hash"), "dst", "left_semi")
+        out = self.cold.join(t.hint("merge"), "dst", "left_semi")
         if self.hot_rows is not None:
             hub_targets = only_keys(t, "dst", self.hot)
             out = out.unionByName(self.hot_rows.join(F.broadcast(hub_targets), "dst", "left_semi"))

@@ -10,6 +10,8 @@ Physical layout, chosen so one update needs a single shuffle of partial sums:
 
 * edges are stored once as ``(src, dst, w)`` with ``w = n / outdeg(src)``,
   hash-partitioned by ``src``;
+* cached links and nodes are sorted within their partitions, so both joins
+  merge, can spill, and sort only the ranks anew;
 * ranks and the node list are hash-partitioned by ``node`` with the same
   partition count, so the edge/rank join and the node/sum join need no
   exchange;
@@ -28,11 +30,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import release, save_table, shuffle_partitions, static_plans
+from ..session import release, save_table, static_plans
 from .skew import hub_ids, only_keys, split_by_keys
 
 
@@ -51,7 +54,6 @@ class RankGraph:
     cold: DataFrame             # src, dst, w; hash-partitioned by src
     hot: DataFrame | None       # src, dst, w for hub sources
     hot_src: DataFrame | None   # the hub source ids (small)
-    partitions: int
 
     def initial_ranks(self, value: float = 1.0) -> DataFrame:
         return self.nodes.select("node", F.lit(float(value)).alias("rank"))
@@ -67,11 +69,9 @@ def rank_graph(pairs: DataFrame, nodes: DataFrame | None = None,
     hub sources found earlier (for instance on the unpruned edges); by
     default they are looked up here.
     """
-    spark = pairs.sparkSession
-    n_parts = shuffle_partitions(spark)
-    pairs = pairs.select("src", "dst", "n")
+    # Saved once, because the nodes, the degrees and the links are all made from it.
+    pairs = own = save_table(pairs.select("src", "dst", "n"), "pairs", observe={"pairs": F.count(F.lit(1)), "edges": F.sum("n")})
     if isinstance(hot_src, str):
-        pairs = save_table(pairs, "pairs", observe={"pairs": F.count(F.lit(1)), "edges": F.sum("n")})
         hot_src, _ = hub_ids(pairs, pairs.observed.get("pairs") or 0, pairs.observed.get("edges") or 0)
     if nodes is None:
         nodes = (pairs.select(F.col("src").alias("node"))
@@ -86,13 +86,14 @@ def rank_graph(pairs: DataFrame, nodes: DataFrame | None = None,
     if hot_rows is not None:
         hub_deg = only_keys(outdeg, "src", hot_src)
         hot = save_table(hot_rows.join(F.broadcast(hub_deg), "src").select("src", "dst", weight), "hub_sources")
-    return RankGraph(nodes, cold, hot, hot_src, n_parts)
+    release(own)
+    return RankGraph(nodes, cold, hot, hot_src)
 
 
 def link_sums(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """``node, s``: the rank each node receives over its in-links (only nodes with in-links)."""
     r = ranks.select(F.col("node").alias("src"), "rank")
-    flows = graph.cold.join(r.hint("shuffle_hash"), "src").select("dst", (F.col("rank") * F.col("w")).alias("c"))
+    flows = graph.cold.join(r.hint("merge"), "src").select("dst", (F.col("rank") * F.col("w")).alias("c"))
     if graph.hot is not None:
         hub_ranks = only_keys(r, "src", graph.hot_src)
         flows = flows.unionByName(
@@ -100,23 +101,19 @@ def link_sums(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     return flows.groupBy(F.col("dst").alias("node")).agg(F.sum("c").alias("s"))
 
 
-def rank_step(graph: RankGraph, ranks: DataFrame, damping) -> DataFrame:
-    """One synchronous update; every node of the graph gets a row.
-
-    ``damping`` is a number, or a column of the node table when nodes of
-    separate graphs held in one table use different damping factors.
-    """
+def rank_step(graph: RankGraph, ranks: DataFrame, damping: float) -> DataFrame:
+    """One synchronous update; every node of the graph gets a row."""
     sums = link_sums(graph, ranks)
-    d = damping if isinstance(damping, Column) else F.lit(float(damping))
+    d = F.lit(float(damping))
     new = (F.lit(1.0) - d) + d * F.coalesce(F.col("s"), F.lit(0.0))
-    return graph.nodes.join(sums.hint("shuffle_hash"), "node", "left").select("node", new.alias("rank"))
+    return graph.nodes.join(sums.hint("merge"), "node", "left").select("node", new.alias("rank"))
 
 
-def rank_updates(graph: RankGraph, ranks: DataFrame, damping,
+def rank_updates(graph: RankGraph, ranks: DataFrame, damping: float,
                  iterations: int | None) -> Iterator[DataFrame]:
     """Yield the saved ranks after each update, ``iterations`` times
     (forever when ``iterations`` is None; the caller stops)."""
-    check_params(0 if iterations is None else iterations, 0.5 if isinstance(damping, Column) else damping)
+    check_params(0 if iterations is None else iterations, damping)
     i = 0
     spark = graph.nodes.sparkSession
     while iterations is None or i < iterations:
@@ -138,7 +135,7 @@ def pagerank(graph: RankGraph, iterations: int, damping: float,
     reads the previous ranks once, so the plan grows linearly. With hub
     sources an update reads them twice, so every update is saved.
     """
-    check_params(iterations, 0.5 if isinstance(damping, Column) else damping)
+    check_params(iterations, damping)
     per = steps_per_save or (1 if graph.hot is not None else STEPS_PER_SAVE)
     ranks = start if start is not None else graph.initial_ranks()
     done = 0
@@ -206,32 +203,31 @@ def rank_edges(edges: DataFrame, *, iterations: int, damping: float, max_rounds:
     return pagerank(rank_graph(pruned.pairs, hot_src=links.hot_src), iterations, damping)
 
 
-# Separates the damping index from the node id inside a combined node key.
-SWEEP_SEP = "\u0000"
+def passed_on(graph: RankGraph, iterations: int) -> DataFrame:
+    """``node, series``: what reaches each node along 0, 1, ... ``iterations`` links, starting with 1.0 everywhere.
 
+    These sums do not depend on the damping factor, and the ranks under every
+    factor follow from them; see ``rank_at``.
+    """
+    steps = rank_history(graph, iterations, 1.0).groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("iteration", "rank"))).alias("steps"))
+    return save_table(steps.select("node", F.col("steps.rank").alias("series")), "series")
 
-def pagerank_sweep(pairs: DataFrame, dampings: list[float], iterations: int) -> DataFrame:
-    """``damping, node, rank`` for every damping factor, computed in one ranking run.
 
-    Each node and edge is copied once per damping factor under a key that
-    combines the factor's index with the node id, and every node carries
-    its own factor, so the copies never mix and one set of jobs serves all
-    factors instead of one set per factor.
+def rank_at(series: Column, damping: float, iterations: int) -> Column:
+    """The rank after ``iterations`` updates from 1.0, from a ``series`` at least that long.
+
+    With ``s(j)`` for what arrives along j links, unrolling the update gives
+    ``(1 - d) * (s(0) + d s(1) + ... + d^(k-1) s(k-1)) + d^k s(k)``.
     """
-    for d in dampings:
-        check_params(iterations, d)
-    id_type = pairs.schema["src"].dataType
-    grid = F.explode(F.array(*[F.lit(i) for i in range(len(dampings))])).alias("_i")
-
-    def key(col: str) -> Column:
-        return F.concat_ws(SWEEP_SEP, F.col("_i").cast("string"), F.col(col).cast("string"))
-
-    copies = pairs.select("src", "dst", "n", grid).select(key("src").alias("src"), key("dst").alias("dst"), "n")
-    ends = (pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
-            .distinct())
-    values = F.array(*[F.lit(float(d)) for d in dampings])
-    nodes = ends.select("node", grid).select(key("node").alias("node"), F.element_at(values, F.col("_i") + 1).alias("d"))
-    ranks = pagerank(rank_graph(copies, nodes=nodes), iterations, F.col("d"))
-    index = F.substring_index(F.col("node"), SWEEP_SEP, 1).cast("int")
-    node = F.col("node").substr(F.instr(F.col("node"), SWEEP_SEP) + F.lit(1), F.length(F.col("node")) + F.lit(1))
-    return ranks.select(F.element_at(values, index + 1).alias("damping"), node.cast(id_type).alias("node"), "rank")
+    check_params(iterations, damping)
+    shares = [(1.0 - damping) * damping ** j for j in range(iterations)] + [damping ** iterations]
+    return reduce(Column.__add__, [series[j] * F.lit(share) for j, share in enumerate(shares)])
+
+
+def pagerank_sweep(pairs: DataFrame, dampings: list[float], iterations: int) -> DataFrame:
+    """``damping, node, rank`` for every damping factor, from one run over one copy of the links."""
+    series = F.col("series")
+    each = F.array(*[F.struct(F.lit(float(d)).alias("damping"), rank_at(series, d, iterations).alias("rank")) for d in dampings])
+    found = passed_on(rank_graph(pairs), iterations).select("node", F.explode(each).alias("of"))
+    return found.select("of.damping", "node", "of.rank")

@@ -2,22 +2,22 @@
 
 A crawl graph has pages that link to, or are linked from, a large share of
 all links. Hash-partitioning on such an id puts all of its rows in one task.
-These helpers find the ids that carry at least ``share`` of the rows. There
-can be at most ``1 / share`` of them, so the list is safe to broadcast; rows
-with those ids are then joined by broadcast while the rest use a normal
-shuffle join.
+These helpers find the ids that would fill a noticeable part of one task.
+There can only be a few per task, so the list is safe to broadcast; rows with
+those ids are then joined by broadcast while the rest use a normal shuffle
+join.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-# Share of all rows at which one id is handled as hot; bounds the hot list to 1000 ids.
-HOT_SHARE = 0.001
-# Below this many rows an id is never worth splitting off, whatever its share:
-# a million rows of (id, id, weight) is a few tens of MB, an ordinary task.
-MIN_HOT_ROWS = 1_000_000
+from ..session import shuffle_partitions
+
+# An id is hot when it holds more than this part of an average partition's rows.
+HOT_PART = 0.25
 
 
 def split_by_keys(df: DataFrame, key: str, hot: DataFrame | None) -> tuple[DataFrame | None, DataFrame]:
@@ -37,24 +37,22 @@ def only_keys(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
 
 
 def hub_ids(pairs: DataFrame, n_pairs: int, n_edges: int,
-            share: float = HOT_SHARE) -> tuple[DataFrame | None, DataFrame | None]:
+            part: float = HOT_PART) -> tuple[DataFrame | None, DataFrame | None]:
     """Hot sources and hot targets of weighted edges ``(src, dst, n)`` in one pass.
 
-    An id is hot on a side when it holds at least ``share`` of the distinct
-    pairs or of the edge occurrences; at most ``2 / share`` ids per side pass.
+    An id is hot on a side when its distinct pairs or its edge occurrences
+    exceed ``part`` of what an average shuffle partition holds; fewer than
+    ``2 / part`` ids for each partition pass on a side, whatever the table's size.
     """
     spark = pairs.sparkSession
-    floor = max(float(MIN_HOT_ROWS), 2.0)
-    if not n_pairs or max(n_pairs, n_edges or 0) < floor:
-        # No id can reach the floor when the whole table is smaller.
-        return None, None
+    average = 1 / shuffle_partitions(spark)
     ends = pairs.select(F.explode(F.array(
         F.struct(F.lit("src").alias("side"), F.col("src").alias("id"), F.col("n").alias("n")),
         F.struct(F.lit("dst").alias("side"), F.col("dst").alias("id"), F.col("n").alias("n")))).alias("e")
     ).select("e.*")
     per = ends.groupBy("side", "id").agg(F.count(F.lit(1)).alias("_rows"), F.sum("n").alias("_occ"))
-    cond = ((F.col("_rows") >= F.lit(max(share * n_pairs, floor))) |
-            (F.col("_occ") >= F.lit(max(share * (n_edges or 0), floor))))
+    cond = ((F.col("_rows") > F.lit(max(part * average * n_pairs, 1.0))) |
+            (F.col("_occ") > F.lit(max(part * average * n_edges, 1.0))))
     rows = per.filter(cond).select("side", "id").collect()
     id_type = pairs.schema["src"].dataType
 
@@ -62,7 +60,6 @@ def hub_ids(pairs: DataFrame, n_pairs: int, n_edges: int,
         ids = [(r["id"],) for r in rows if r["side"] == name]
         if not ids:
             return None
-        from pyspark.sql.types import StructField, StructType
         return spark.createDataFrame(ids, StructType([StructField(col, id_type, False)]))
 
     return side("src", "src"), side("dst", "dst")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ..operators import graph as G
 from ..operators import rank as R
-from ..operators.order import top_k, top_k_per_group, with_position
-from ..session import fresh_dir
+from ..operators.order import tied_positions, top_k, top_k_per_group, with_position
+from ..session import cut, fresh_dir
 from .output import committed, input_mark, new_version, write_result
 from ..sources import text as T
 
@@ -93,7 +93,9 @@ def pruning_rounds(spark: SparkSession, tables: str) -> DataFrame:
 def pruning_report(links: G.Links) -> DataFrame:
     depths, _ = G.prune_depths(links)
     # Round k removes the edges whose target has alive == k - 1; core targets never go.
-    target_alive = (links.pairs.join(depths.select(F.col("node").alias("dst"), "alive", "core"), "dst")
+    # Summed per target first, so a page that many link to is one row in the join.
+    into = links.pairs.groupBy("dst").agg(F.sum("n").alias("n"))
+    target_alive = (into.join(depths.select(F.col("node").alias("dst"), "alive", "core"), "dst")
                     .where(~F.col("core")))
     per_round = target_alive.groupBy((F.col("alive") + 1).cast("int").alias("round")).agg(
         F.sum("n").alias("edges_removed"))
@@ -132,12 +134,8 @@ def out_degree(spark: SparkSession, tables: str) -> DataFrame:
 
 def in_degree(spark: SparkSession, tables: str) -> DataFrame:
     """Links into each page of the raw crawl and the number of distinct linking pages."""
-    p = _node_profile(web_links(spark, tables))
-    pairs = G.edge_pairs(web_links(spark, tables))
-    sources = pairs.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("distinct_sources"))
-    return (p.join(sources, "node", "left")
-            .select("node", F.col("inn").alias("in_degree"),
-                    F.coalesce("distinct_sources", F.lit(0)).cast("long").alias("distinct_sources")))
+    return _node_profile(web_links(spark, tables)).select(
+        "node", F.col("inn").alias("in_degree"), F.col("distinct_in").alias("distinct_sources"))
 
 
 def contributions(spark: SparkSession, tables: str) -> DataFrame:
@@ -232,53 +230,46 @@ def convergence_trace(spark: SparkSession, tables: str) -> DataFrame:
     return rows
 
 
-def _places_desc(ranks: DataFrame, name: str) -> DataFrame:
-    return with_position(ranks, [F.col("rank").desc(), F.col("node").asc()], name)
-
-
-def _low_and_high(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    """Ranks at damping 0.15 and 0.85 from one ranking run over both."""
+def _low_and_high(spark: SparkSession, tables: str) -> DataFrame:
+    """``node, rank_low, rank_high``: ranks at damping 0.15 and 0.85 from one run over the links."""
     pruned = G.prune_links(G.prepare_links(crawl_edges(spark, tables)), PRUNING_ROUNDS)
-    both = R.pagerank_sweep(pruned.pairs, [DEFAULT_DAMPING, TEXTBOOK_DAMPING], ITERATIONS)
-
-    def pick(d: float) -> DataFrame:
-        return both.where(F.col("damping") == F.lit(d)).select("node", "rank")
-
-    return pick(DEFAULT_DAMPING), pick(TEXTBOOK_DAMPING)
+    series = R.passed_on(R.rank_graph(pruned.pairs, hot_src=pruned.links.hot_src), ITERATIONS)
+    return series.select("node", R.rank_at(F.col("series"), DEFAULT_DAMPING, ITERATIONS).alias("rank_low"),
+                         R.rank_at(F.col("series"), TEXTBOOK_DAMPING, ITERATIONS).alias("rank_high"))
 
 
 def damping_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Rank and place of each page under damping 0.15 and 0.85."""
-    low_ranks, high_ranks = _low_and_high(spark, tables)
-    low = _places_desc(low_ranks, "place_low")
-    high = _places_desc(high_ranks, "place_high")
-    return (low.withColumnRenamed("rank", "rank_low")
-            .join(high.withColumnRenamed("rank", "rank_high"), "node")
-            .select("node", "rank_low", "rank_high", "place_low", "place_high"))
-
+    low = with_position(_low_and_high(spark, tables), [F.col("rank_low").desc(), F.col("node").asc()], "place_low")
+    both = with_position(low, [F.col("rank_high").desc(), F.col("node").asc()], "place_high")
+    return both.select("node", "rank_low", "rank_high", "place_low", "place_high")
 
-# Ranks closer than this count as tied when ranks are compared by position.
-TIE_DIGITS = 11
 
-
-def _tied_positions(ranks: DataFrame, name: str) -> DataFrame:
-    """Ascending positions where equal (to ``TIE_DIGITS`` decimals) ranks share their average."""
-    keyed = ranks.withColumn("_key", F.round("rank", TIE_DIGITS))
-    placed = with_position(keyed, [F.col("_key").asc(), F.col("node").asc()], "_pos")
-    groups = placed.groupBy("_key").agg(((F.min("_pos") + F.max("_pos")) / 2.0).alias(name))
-    return placed.join(groups, "_key").select("node", name)
+# Ranks that follow each other this closely count as tied when ranks are compared by position.
+TIE_GAP = 1e-12
 
 
 def rank_correlation(spark: SparkSession, tables: str) -> DataFrame:
     """Spearman correlation between the rankings at damping 0.15 and 0.85."""
-    low_ranks, high_ranks = _low_and_high(spark, tables)
-    low = _tied_positions(low_ranks, "x")
-    high = _tied_positions(high_ranks, "y")
-    both = low.join(high, "node")
-    stats = both.agg(F.count(F.lit(1)).alias("nodes"), F.corr("x", "y").alias("r"),
-                     F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"))
-    ok = (F.col("nodes") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
-    return stats.select(F.col("nodes").cast("long"), F.when(ok, F.col("r")).alias("spearman"))
+    return spearman(_low_and_high(spark, tables).select(F.col("rank_low").alias("x"), F.col("rank_high").alias("y")))
+
+
+def spearman(ranks: DataFrame, gap: float = TIE_GAP) -> DataFrame:
+    """One row ``nodes, spearman`` for the columns ``x`` and ``y``; null if either is constant.
+
+    Rows with the same two values are counted first and travel as one, however many there are.
+    """
+    pairs = cut(ranks.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n")))
+    for side in ("x", "y"):
+        values = pairs.groupBy(side).agg(F.sum("n").alias("n"))
+        places = tied_positions(values, side, "n", f"place_{side}", gap)
+        pairs = pairs.join(places, side)
+    # Positions run from 1 to the number of rows, so their mean is known.
+    nodes = pairs.agg(F.sum("n").alias("nodes")).first()["nodes"] or 0
+    x, y = (F.col(f"place_{side}") - F.lit((nodes + 1) / 2) for side in ("x", "y"))
+    sums = pairs.agg(F.sum(x * y * F.col("n")).alias("xy"), F.sum(x * x * F.col("n")).alias("xx"), F.sum(y * y * F.col("n")).alias("yy"))
+    return sums.select(F.lit(nodes).cast("long").alias("nodes"), F.when(
+        (F.col("xx") > 0) & (F.col("yy") > 0), F.col("xy") / F.sqrt(F.col("xx") * F.col("yy"))).alias("spearman"))
 
 
 def damping_sweep(spark: SparkSession, tables: str) -> DataFrame:
@@ -310,7 +301,7 @@ def top_contributors(spark: SparkSession, tables: str) -> DataFrame:
 
 def _node_profile(links: DataFrame) -> DataFrame:
     """Per page: out (edge occurrences leaving), distinct_out, self_loops, null_rows,
-    inn (occurrences entering); one row per page including pages with only null targets.
+    inn (occurrences entering), distinct_in; one row per page including pages with only null targets.
 
     Each link pair and each unresolved row adds its counts to the pages it
     touches, and one partial aggregation sums them: no joins, and a hub page
@@ -320,13 +311,14 @@ def _node_profile(links: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     as_src = pairs.select(F.col("src").alias("node"), F.col("n").alias("out"), F.lit(1).cast("long").alias("distinct_out"),
                           F.when(F.col("src") == F.col("dst"), F.col("n")).otherwise(zero).alias("self_loops"),
-                          zero.alias("null_rows"), zero.alias("inn"))
+                          zero.alias("null_rows"), zero.alias("inn"), zero.alias("distinct_in"))
     as_dst = pairs.select(F.col("dst").alias("node"), zero.alias("out"), zero.alias("distinct_out"),
-                          zero.alias("self_loops"), zero.alias("null_rows"), F.col("n").alias("inn"))
+                          zero.alias("self_loops"), zero.alias("null_rows"), F.col("n").alias("inn"),
+                          F.lit(1).cast("long").alias("distinct_in"))
     unresolved = links.where(F.col("dst").isNull() & F.col("src").isNotNull()).select(
         F.col("src").alias("node"), zero.alias("out"), zero.alias("distinct_out"), zero.alias("self_loops"),
-        F.lit(1).cast("long").alias("null_rows"), zero.alias("inn"))
-    cols = ("out", "distinct_out", "self_loops", "null_rows", "inn")
+        F.lit(1).cast("long").alias("null_rows"), zero.alias("inn"), zero.alias("distinct_in"))
+    cols = ("out", "distinct_out", "self_loops", "null_rows", "inn", "distinct_in")
     return (as_src.unionByName(as_dst).unionByName(unresolved).groupBy("node")
             .agg(*[F.sum(c).cast("long").alias(c) for c in cols]))
 

@@ -23,25 +23,20 @@ def edge_lines(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/edge_lines.parquet")
 
 
-def unique_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): rows sharing both are copies of one line."""
-    return lines.dropDuplicates(["file_name", "line_no"])
-
-
 def read_edges(spark: SparkSession, tables: str) -> DataFrame:
     """``src, dst`` of every well-formed line, as exact text."""
-    return T.read_edges(unique_lines(edge_lines(spark, tables)))
+    return T.read_edges(edge_lines(spark, tables))
 
 
 def malformed_edge_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Lines that are not an edge, with the reason ('fields' or 'empty')."""
-    bad = T.malformed_edge_lines(unique_lines(edge_lines(spark, tables)), keep=("file_name", "line_no"))
+    bad = T.malformed_edge_lines(edge_lines(spark, tables), keep=("file_name", "line_no"))
     return bad.select("file_name", "line_no", "line", "reason")
 
 
 def edge_file_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per file: lines, header-like lines, malformed lines, edges, distinct edges, self-loops."""
-    parsed = T.parse_edge_lines(unique_lines(edge_lines(spark, tables)))
+    parsed = T.parse_edge_lines(edge_lines(spark, tables))
     ok = F.col("reason").isNull()
     per_edge = (parsed.groupBy("file_name", F.when(ok, F.col("src")).alias("_s"), F.when(ok, F.col("dst")).alias("_d"))
                 .agg(F.count(F.lit(1)).alias("lines"),
@@ -73,7 +68,7 @@ def ingest_edge_files(spark: SparkSession, tables: str, out_dir: str | None = No
     the two, whatever was delivered or stopped before.
     """
     root = new_version(spark, out_dir, "ingest")
-    parsed = T.parse_edge_lines(unique_lines(edge_lines(spark, tables)))
+    parsed = T.parse_edge_lines(edge_lines(spark, tables))
     edges = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "src", "dst")
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     write_result(bad, f"{root}/quarantine")

@@ -13,6 +13,10 @@ reach another run's nodes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,18 +90,16 @@ def state_missing_targets(spark: SparkSession, tables: str) -> DataFrame:
         "run_name", "iteration", "node", F.col("refs").cast("long"))
 
 
-def _run_graph(graph: DataFrame, extra_key: Column | None = None):
+def _run_graph(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Edges ``(src, dst, n)`` and nodes of per-run graph state, keyed by run.
 
-    Nodes are those with a line plus link targets without one. ``extra_key``
-    adds a further key part (for instance a parameter index) between run and node.
+    Nodes are those with a line plus link targets without one.
     """
-    parts = [F.col("run_name")] + ([extra_key] if extra_key is not None else [])
-    edges = graph.select(*parts, F.col("node").alias("_u"), F.explode("links").alias("_v"))
-    pairs = (edges.groupBy(keyed(*parts, F.col("_u")).alias("src"), keyed(*parts, F.col("_v")).alias("dst"))
+    edges = graph.select("run_name", F.col("node").alias("_u"), F.explode("links").alias("_v"))
+    pairs = (edges.groupBy(keyed(F.col("run_name"), F.col("_u")).alias("src"), keyed(F.col("run_name"), F.col("_v")).alias("dst"))
              .agg(F.count(F.lit(1)).alias("n")))
-    with_lines = graph.select(keyed(*parts, F.col("node")).alias("node"), F.col("rank").alias("start"))
-    targets = edges.select(keyed(*parts, F.col("_v")).alias("node")).distinct()
+    with_lines = graph.select(keyed(F.col("run_name"), F.col("node")).alias("node"), F.col("rank").alias("start"))
+    targets = edges.select(keyed(F.col("run_name"), F.col("_v")).alias("node")).distinct()
     nodes = (with_lines.join(targets, "node", "full")
              .select("node", F.coalesce("start", F.lit(1.0)).alias("start")))
     return pairs, nodes
@@ -186,32 +188,45 @@ def resume_stopped_run(spark: SparkSession, tables: str, out_dir: str | None = N
                         key_part(F.col("node"), 1, 2).alias("node"), "rank")
 
 
+FIT_ITERATIONS = 50
+FIT_DAMPINGS = 101
+
+
+def _largest_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each run in ``(run_name, label, series)``, every iteration count and damping factor: the largest error."""
+    dampings = np.arange(FIT_DAMPINGS) / 100
+    largest: dict[str, np.ndarray] = {}
+    for batch in batches:
+        runs = np.array(batch.column("run_name").to_pylist())
+        labels = batch.column("label").to_numpy()[:, None]
+        series = batch.column("series").flatten().to_numpy().reshape(len(batch), FIT_ITERATIONS + 1)
+        for run in np.unique(runs):
+            mine = runs == run
+            before, errors = 0.0, np.empty((FIT_ITERATIONS + 1, FIT_DAMPINGS))
+            for t in range(FIT_ITERATIONS + 1):
+                last = series[mine, t, None] * dampings ** t
+                errors[t] = np.abs(before + last - labels[mine]).max(0)
+                before = before + (1 - dampings) * last
+            largest[run] = np.maximum(largest.get(run, 0.0), errors)
+    for run, errors in largest.items():
+        t, d = np.indices(errors.shape).reshape(2, -1)
+        yield pa.record_batch({"run_name": pa.array([run] * errors.size), "t": t, "d": d, "err": errors.ravel()})
+
+
 def fit_rank_parameters(spark: SparkSession, tables: str) -> DataFrame:
     """Recover iteration count (0..50) and damping (0.00..1.00) of each fit run from
-    its iteration-0 state and its final ranking."""
+    its iteration-0 state, where every rank is 1.0, and its final ranking.
+
+    The links are walked once for all settings (``rank.passed_on``); each task then
+    reports the largest error it sees under each setting.
+    """
     g = read_graph(spark, tables).where(F.col("run_name").startswith("fit-") & (F.col("iteration") == 0))
     labels = read_ranking(spark, tables).where(F.col("run_name").startswith("fit-"))
-    grid = F.explode(F.array(*[F.lit(i) for i in range(101)]))
-    gd = g.select("*", grid.alias("d_idx"))
-    pairs, nodes = _run_graph(gd, extra_key=F.col("d_idx").cast("string"))
-    lab = labels.select(keyed(F.col("run_name"), F.col("node")).alias("_rn"), F.col("rank").alias("label"))
-    nodes = (nodes.withColumn("run_name", key_part(F.col("node"), 0, 3))
-             .withColumn("d_idx", key_part(F.col("node"), 1, 3).cast("int"))
-             .withColumn("_rn", keyed(F.col("run_name"), key_part(F.col("node"), 2, 3)))
-             .withColumn("d", F.col("d_idx") / F.lit(100.0))
-             .join(lab, "_rn", "left").drop("_rn"))
-    graph = R.rank_graph(pairs, nodes=nodes)
-    info = graph.nodes.select("node", "run_name", "d_idx", "label")
-
-    def errors(ranks: DataFrame, t: int) -> DataFrame:
-        return (ranks.join(info, "node").where(F.col("label").isNotNull())
-                .groupBy("run_name", "d_idx").agg(F.max(F.abs(F.col("rank") - F.col("label"))).alias("err"))
-                .select("run_name", F.lit(t).alias("t"), "d_idx", "err"))
-
-    start = graph.nodes.select("node", F.col("start").alias("rank"))
-    all_errors = errors(start, 0)
-    for t, r in enumerate(R.rank_updates(graph, start, F.col("d"), 50), start=1):
-        all_errors = all_errors.unionByName(errors(r, t))
-    best = all_errors.groupBy("run_name").agg(F.min(F.struct("err", "t", "d_idx")).alias("b"))
+    pairs, nodes = _run_graph(g)
+    series = R.passed_on(R.rank_graph(pairs, nodes=nodes.select("node")), FIT_ITERATIONS)
+    known = labels.select("run_name", keyed(F.col("run_name"), F.col("node")).alias("node"), F.col("rank").alias("label"))
+    errors = series.join(known, "node").select("run_name", "label", "series").mapInArrow(
+        _largest_errors, "run_name string, t long, d long, err double").groupBy("run_name", "t", "d").agg(F.max("err").alias("err"))
+    best = errors.groupBy("run_name").agg(F.min(F.struct("err", "t", "d")).alias("b"))
     return best.select("run_name", F.col("b.t").cast("int").alias("iterations"),
-                       (F.col("b.d_idx") / F.lit(100.0)).alias("damping"), F.col("b.err").alias("max_error"))
+                       (F.col("b.d") / F.lit(100.0)).alias("damping"), F.col("b.err").alias("max_error"))

@@ -10,7 +10,8 @@ Every walk step is a join of the live walkers with an out-link index keyed
 by ``(src, idx)``: the walker draws ``idx`` uniformly below its node's
 out-degree. The index numbers each source's links from a global sort, so no
 per-source window ever holds a hub's links in one task, and the walkers of a
-hub spread over its many ``(src, idx)`` keys. Each step's walkers are saved,
+hub spread over its many ``(src, idx)`` keys. The index is bucketed by both
+and knows each target's out-degree, so a step shuffles only the walkers. Each step's walkers are saved,
 so the random draws are never replayed differently after a failure.
 """
 
@@ -27,29 +28,33 @@ from .crawl import PRUNING_ROUNDS, DEFAULT_DAMPING, crawl_edges
 WALKS_PER_NODE = 64
 
 
+def walk_step(walkers: DataFrame, index: DataFrame, damping: float, seed: int) -> DataFrame:
+    """Where the walkers ``(node, deg, w)`` that go on arrive, each along a random out-link."""
+    live = (walkers.where((F.rand(seed) < F.lit(damping)) & (F.col("deg") > 0))
+            .select(F.col("node").alias("src"), F.floor(F.rand(seed + 1) * F.col("deg")).cast("long").alias("idx"), "w"))
+    return live.join(index, ["src", "idx"]).select(F.col("dst").alias("node"), F.col("dst_deg").alias("deg"), "w")
+
+
 def walk_ranks(edges: DataFrame, damping: float = DEFAULT_DAMPING, walks_per_node: int = WALKS_PER_NODE,
                max_rounds: int | None = PRUNING_ROUNDS, seed: int = 17) -> DataFrame:
     """``node, rank`` estimated from ``walks_per_node`` walks per node of the pruned graph."""
     pruned = G.prune_links(G.prepare_links(edges), max_rounds)
     occurrences = G.edge_occurrences(edges, pruned)
     placed = with_position(occurrences, [F.col("src").asc(), F.col("dst").asc()], "_pos")
-    first = placed.groupBy("src").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("deg"))
-    index = save_table(placed.join(first, "src").select(
-        "src", (F.col("_pos") - F.col("_first")).alias("idx"), "dst"), "walk_index", bucket_by="src", repartition=True)
-    degrees = first.select(F.col("src").alias("node"), "deg")
-    nodes = G.vertices(pruned.pairs)
-    walkers = save_table(nodes.select("node", F.explode(F.sequence(F.lit(1), F.lit(walks_per_node))).alias("w")),
+    first = save_table(placed.groupBy("src").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("deg")), "walk_degrees")
+    degrees = first.select(F.col("src").alias("dst"), "deg")
+    numbered = placed.join(first.drop("deg"), "src").select("src", (F.col("_pos") - F.col("_first")).alias("idx"), "dst")
+    index = save_table(numbered.join(degrees, "dst", "left").select("src", "idx", "dst", F.coalesce("deg", F.lit(0)).alias("dst_deg")),
+                       "walk_index", bucket_by=("src", "idx"), repartition=True)
+    starts = G.vertices(pruned.pairs).join(degrees.withColumnRenamed("dst", "node"), "node", "left")
+    walkers = save_table(starts.select("node", F.coalesce("deg", F.lit(0)).alias("deg"),
+                                       F.explode(F.sequence(F.lit(1), F.lit(walks_per_node))).alias("w")),
                          "walkers", observe={"n": F.count(F.lit(1))})
     steps = [walkers.select("node")]
     t = 0
     while (walkers.observed.get("n") or 0) > 0:
         t += 1
-        live = (walkers.join(degrees, "node")
-                .where(F.rand(seed * 1000 + 2 * t) < F.lit(damping))
-                .withColumn("idx", F.floor(F.rand(seed * 1000 + 2 * t + 1) * F.col("deg")).cast("long")))
-        moved = live.join(index, (live["node"] == index["src"]) & (live["idx"] == index["idx"])).select(
-            F.col("dst").alias("node"), "w")
-        walkers = save_table(moved, "walkers", observe={"n": F.count(F.lit(1))})
+        walkers = save_table(walk_step(walkers, index, damping, seed * 1000 + 2 * t), "walkers", observe={"n": F.count(F.lit(1))})
         steps.append(walkers.select("node"))
     visits = steps[0]
     for s in steps[1:]:

@@ -86,40 +86,41 @@ _BUCKETABLE = {"bigint", "int", "smallint", "tinyint", "string", "date", "timest
                "double", "float"}
 
 
-def save_table(df: DataFrame, name: str, bucket_by: str | None = None,
+def save_table(df: DataFrame, name: str, bucket_by: str | tuple[str, ...] | None = None,
                repartition: bool = False, observe: dict | None = None, cache: bool = False) -> DataFrame:
     """Write ``df`` as a parquet table in the shared folder and return the table.
 
     With ``bucket_by`` the table is bucketed into ``spark.sql.shuffle.partitions``
-    buckets on that column. A bucketed scan reports hash partitioning on the
-    column, so later joins and aggregations on it run without an exchange, and
+    buckets on that column or columns. A bucketed scan reports hash partitioning on
+    them, so later joins and aggregations on it run without an exchange, and
     the data is on reliable storage, unlike cached blocks. ``repartition``
     shuffles by the column first so each task writes one file. ``observe``
     maps names to aggregate columns computed during the write; their values
     are returned in ``table.observed`` without another pass. ``cache`` keeps
-    the table in executor memory (spilling to disk) for tables read many
-    times; lost blocks are re-read from the written files, not recomputed.
+    the table in executor memory (spilling to disk), sorted within its buckets
+    so that merge joins need not sort it again, for tables read many times; lost blocks are re-read from the written files, not recomputed.
     """
     spark = df.sparkSession
     n_parts = shuffle_partitions(spark)
     path = fresh_dir(spark, name)
     table = f"rankweave_{name}_{uuid.uuid4().hex[:12]}"
-    if bucket_by is not None and df.schema[bucket_by].dataType.simpleString() not in _BUCKETABLE:
-        bucket_by = None
-    if bucket_by is not None and repartition:
-        df = df.repartition(n_parts, bucket_by)
+    keys = (bucket_by,) if isinstance(bucket_by, str) else bucket_by or ()
+    if any(df.schema[k].dataType.simpleString() not in _BUCKETABLE for k in keys):
+        keys = ()
+    if keys and repartition:
+        df = df.repartition(n_parts, *keys)
     obs = None
     if observe:
         obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
         df = df.observe(obs, *[c.alias(k) for k, c in observe.items()])
     writer = df.write.mode("error").format("parquet").option("path", path)
-    if bucket_by is not None:
-        writer = writer.bucketBy(n_parts, bucket_by)
+    if keys:
+        writer = writer.bucketBy(n_parts, *keys)
     writer.saveAsTable(table)
     _OWN_TABLES[table] = path
     out = spark.table(table)
     if cache:
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        out = (out.sortWithinPartitions(*keys) if keys else out).persist(StorageLevel.MEMORY_AND_DISK)
     out.observed = obs.get if obs is not None else {}
     out.saved_table = table
     return out

@@ -64,12 +64,23 @@ def test_damping_views(spark, small):
     assert rho["spearman"] == pytest.approx(_spearman(low, high), abs=1e-9)
 
 
+def test_close_ranks_are_tied_only_within_the_gap(spark):
+    x = {0: 1.0, 1: 1.0 + 5e-13, 2: 1.0 + 5.5e-12, 3: 2.0, 4: 2.0, 5: 0.5}
+    y = {0: 3.0, 1: 1.0, 2: 2.0, 3: 2.0, 4: 2.0, 5: 0.1}
+    got = crawl.spearman(spark.createDataFrame([(x[n], y[n]) for n in x], "x double, y double")).first()
+    assert got["nodes"] == 6
+    assert got["spearman"] == pytest.approx(_spearman(x, y), abs=1e-12)
+    same = spark.createDataFrame([(1.0, 1.0), (1.0, 2.0)], "x double, y double")
+    assert crawl.spearman(same).first()["spearman"] is None
+    assert tuple(crawl.spearman(same.limit(0)).first()) == (0, None)
+
+
 def _avg_positions(values):
-    keys = sorted(values, key=lambda n: round(values[n], 11))
+    keys = sorted(values, key=lambda n: values[n])
     pos, i = {}, 0
     while i < len(keys):
         j = i
-        while j + 1 < len(keys) and round(values[keys[j + 1]], 11) == round(values[keys[i]], 11):
+        while j + 1 < len(keys) and values[keys[j + 1]] - values[keys[j]] <= 1e-12:
             j += 1
         for k in keys[i:j + 1]:
             pos[k] = (i + j + 2) / 2.0

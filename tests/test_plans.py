@@ -26,7 +26,7 @@ def test_one_exchange_per_update(spark):
 def test_pruning_round_shuffles_only_sources(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        edges = [(f"n{i}", f"n{(i * 3) % 40}") for i in range(60)]
+        edges = [(f"n{i}", f"n{(i * 3) % 40}") for i in range(40)]
         index = G.TargetIndex(G.prepare_links(edges_df(spark, edges)))
         sets = G.source_sets(index, last_round=1, rounds_per_save=1)
         _, s0, _ = next(sets)

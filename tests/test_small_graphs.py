@@ -7,7 +7,6 @@ from brute import prune, ranks
 from conftest import edges_df
 from rankweave.operators import graph as G
 from rankweave.operators import rank as R
-from rankweave.operators import skew
 from rankweave.plans.crawl import crawl_ranks
 
 TINY = [("A", "B"), ("A", "C"), ("B", "C"), ("C", "A"), ("D", "C")]
@@ -83,11 +82,11 @@ def test_hubs_order_is_numeric(spark):
     assert all(got[f"h{i}"] == pytest.approx(0.85) for i in range(80))
 
 
-def test_hub_split_path_matches_plain_path(spark, monkeypatch):
-    """With a tiny hot-row floor the hub ids are split off and joined by broadcast."""
+def test_hubs_are_split_off(spark):
+    """Ids that would fill a good part of a task are kept apart and joined by broadcast."""
     edges = HUBS + [("H", f"h{i}") for i in range(40)] + [("h1", "H")] * 5
-    plain = _ranks(spark, edges, 5, 0.15, max_rounds=10)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    plain = {r["node"]: r["rank"] for r in R.pagerank(
+        R.rank_graph(G.prune_pairs(G.edge_pairs(edges_df(spark, edges)), 10).pairs, hot_src=None), 5, 0.15).collect()}
     links = G.prepare_links(edges_df(spark, edges))
     assert links.hot_src is not None and links.hot_dst is not None
     pruned = G.prune_links(links, 10)
