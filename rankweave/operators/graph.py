@@ -143,11 +143,14 @@ def source_sets(index: TargetIndex, last_round: int | None = None, rounds_per_sa
     alive after round k (``S(0)``: every source).
 
     Up to ``rounds_per_save`` rounds run as one job before the set is saved;
-    each round uses the previous set once, so the plan grows linearly. Sets
+    each round uses the previous set once, so the plan grows linearly. With hub
+    targets a round uses it twice, so every set is saved. Sets
     only shrink, so equal sizes at two saves mean nothing changed in between:
     the sequence then stops. ``last_round`` caps k. With ``keep=False`` a set
     is deleted once the next one is saved.
     """
+    if index.hot_rows is not None:
+        rounds_per_save = 1
     s, count = _save_nodes(_sources(index.all()))
     k = 0
     yield k, s, count

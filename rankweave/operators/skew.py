@@ -2,8 +2,8 @@
 
 A crawl graph has pages that link to, or are linked from, a large share of
 all links. Hash-partitioning on such an id puts all of its rows in one task.
-These helpers find the ids that would fill a noticeable part of one task.
-There can only be a few per task, so the list is safe to broadcast; rows with
+These helpers find the ids that would at least double the load of a task.
+There can be no more of them than tasks, so the list is safe to broadcast; rows with
 those ids are then joined by broadcast while the rest use a normal shuffle
 join.
 """
@@ -16,8 +16,8 @@ from pyspark.sql.types import StructField, StructType
 
 from ..session import shuffle_partitions
 
-# An id is hot when it holds more than this part of an average partition's rows.
-HOT_PART = 0.25
+# An id is hot when it holds more rows than this many average partitions.
+HOT_PARTITIONS = 1.0
 
 
 def split_by_keys(df: DataFrame, key: str, hot: DataFrame | None) -> tuple[DataFrame | None, DataFrame]:
@@ -37,12 +37,12 @@ def only_keys(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
 
 
 def hub_ids(pairs: DataFrame, n_pairs: int, n_edges: int,
-            part: float = HOT_PART) -> tuple[DataFrame | None, DataFrame | None]:
+            partitions: float = HOT_PARTITIONS) -> tuple[DataFrame | None, DataFrame | None]:
     """Hot sources and hot targets of weighted edges ``(src, dst, n)`` in one pass.
 
     An id is hot on a side when its distinct pairs or its edge occurrences
-    exceed ``part`` of what an average shuffle partition holds; fewer than
-    ``2 / part`` ids for each partition pass on a side, whatever the table's size.
+    exceed what ``partitions`` average shuffle partitions hold, whatever the
+    table's size. With the default, at most two ids a partition pass on a side.
     """
     spark = pairs.sparkSession
     average = 1 / shuffle_partitions(spark)
@@ -51,8 +51,8 @@ def hub_ids(pairs: DataFrame, n_pairs: int, n_edges: int,
         F.struct(F.lit("dst").alias("side"), F.col("dst").alias("id"), F.col("n").alias("n")))).alias("e")
     ).select("e.*")
     per = ends.groupBy("side", "id").agg(F.count(F.lit(1)).alias("_rows"), F.sum("n").alias("_occ"))
-    cond = ((F.col("_rows") > F.lit(max(part * average * n_pairs, 1.0))) |
-            (F.col("_occ") > F.lit(max(part * average * n_edges, 1.0))))
+    cond = ((F.col("_rows") > F.lit(max(partitions * average * n_pairs, 1.0))) |
+            (F.col("_occ") > F.lit(max(partitions * average * n_edges, 1.0))))
     rows = per.filter(cond).select("side", "id").collect()
     id_type = pairs.schema["src"].dataType
 
