@@ -3,6 +3,8 @@
 from conftest import edges_df
 from rankweave.operators import graph as G
 from rankweave.operators import rank as R
+from rankweave.plans.walk import walk_step
+from rankweave.session import save_table
 
 
 def plan_text(df):
@@ -41,3 +43,16 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = plan_text(G.edge_pairs(links))
     assert "ReadSchema: struct<src:bigint,dst:bigint>" in plan
     assert "IsNotNull(dst)" in plan
+
+
+def test_walk_step_shuffles_only_walkers(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = spark.createDataFrame([(i, 0, (i + 1) % 20, 1) for i in range(20)], "src long, idx long, dst long, dst_deg long")
+        index = save_table(links, "walk_index", bucket_by=("src", "idx"), repartition=True)
+        walkers = spark.createDataFrame([(i, 1, 1) for i in range(20)], "node long, deg long, w int")
+        step = walk_step(walkers, index, 1.0, 1)
+        assert plan_text(step).count("Exchange") == 1
+        assert sorted(r["node"] for r in step.collect()) == list(range(20))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
