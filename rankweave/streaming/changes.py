@@ -7,10 +7,10 @@ per link, the running maximum of ``(changed_at, change_id, action)`` as
 streaming state. Taking a maximum is idempotent: a redelivered or late
 change can never flip a link twice, whatever order the batches come in.
 
-Every micro-batch is written under its own ``batch_id`` folder and
-overwritten if the batch is retried, and the streaming checkpoint records
-which batches are done, so a stop and restart neither loses nor applies a
-change twice.
+Every micro-batch writes a new version of the link table, and of the tables made
+from it, out of the newest complete version and the batch. A batch holds the
+decided state of its links, so one that is retried after a stop changes nothing
+twice.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import clean_action
 from ..plans.crawl import crawl_ranks
-from ..plans.output import exists
+from ..plans.output import new_version, newest_version, write_result
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -54,58 +54,63 @@ def latest_changes(stream: DataFrame) -> DataFrame:
     return valid.groupBy("src", "dst").agg(F.max(F.struct("changed_at", "change_id", "action")).alias("last"))
 
 
-def link_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """Latest change per link over all batches written so far, or None before the first."""
-    if not exists(spark, f"{root}/state"):
-        return None
-    updates = spark.read.parquet(f"{root}/state")
-    return updates.groupBy("src", "dst").agg(F.max("last").alias("last"))
+def in_degrees(links: DataFrame) -> DataFrame:
+    """``node, in_links``: present links pointing to each page."""
+    return links.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("in_links"))
 
 
-def current_links(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
-    """The link table: distinct ``base`` pairs with every applied change on top."""
-    state = link_state(spark, root)
-    if state is None:
-        return base.select("src", "dst")
-    merged = (base.select("src", "dst").withColumn("_base", F.lit(True))
-              .join(state.select("src", "dst", (F.col("last.action") == "add").alias("present")), ["src", "dst"], "full"))
-    return merged.where(F.coalesce("present", "_base", F.lit(False))).select("src", "dst")
+def upserted(links: DataFrame, changes: DataFrame) -> DataFrame:
+    """The link table ``src, dst`` after ``changes (src, dst, present)``, one row a changed link."""
+    return links.join(changes, ["src", "dst"], "left_anti").unionByName(changes.where("present").select("src", "dst"))
 
 
-def in_degrees(links: DataFrame) -> DataFrame:
-    """``node, in_links``: present links pointing to each page."""
-    return links.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("in_links"))
+def recounted(counts: DataFrame, links: DataFrame, changes: DataFrame) -> DataFrame:
+    """``counts (node, in_links)`` of the table ``links`` after ``changes``, from the changed links alone."""
+    before = links.join(changes, ["src", "dst"], "left_semi").withColumn("was", F.lit(1))
+    moves = changes.join(before, ["src", "dst"], "left").groupBy(F.col("dst").alias("node")).agg(
+        F.sum(F.col("present").cast("long") - F.coalesce("was", F.lit(0))).alias("in_links"))
+    return counts.unionByName(moves).groupBy("node").agg(F.sum("in_links").alias("in_links")).where("in_links > 0")
 
 
 class LinkTableSink:
-    """``foreachBatch`` target: upserts the batch's link states, then refreshes the
-    in-degree of the targets it touched and, if asked, republishes the ranking."""
+    """``foreachBatch`` target that keeps the link table under ``root`` current.
 
-    def __init__(self, base: DataFrame, root: str, in_degree: bool = False, rerank: bool = False):
-        self.base = base
+    Each version holds ``links``, the batch's ``changes``, and, if asked for, ``in_degree`` and
+    ``ranking``. ``batch`` is written last and marks a version as complete. Old versions stay for
+    those who still read them; all but the newest complete one may be deleted.
+    """
+
+    def __init__(self, root: str, in_degree: bool = False, rerank: bool = False):
         self.root = root
         self.in_degree = in_degree
         self.rerank = rerank
 
-    def publish_initial(self, spark: SparkSession) -> None:
+    def publish_initial(self, base: DataFrame) -> None:
+        """Start the table from the distinct links ``base``, unless it was started before."""
+        if newest_version(base.sparkSession, self.root, "batch") is None:
+            self._publish(new_version(base.sparkSession, self.root, "links"), base.select("src", "dst"), in_degrees, -1)
+
+    def _publish(self, version: str, links: DataFrame, counts, batch_id: int) -> None:
+        spark = links.sparkSession
+        write_result(links, f"{version}/links")
+        links = spark.read.schema(links.schema).parquet(f"{version}/links")
         if self.in_degree:
-            in_degrees(self.base).write.mode("overwrite").parquet(_batch_path(f"{self.root}/in_degree", -1))
+            write_result(counts(links), f"{version}/in_degree")
         if self.rerank:
-            crawl_ranks(self.base).write.mode("overwrite").parquet(_batch_path(f"{self.root}/ranking", -1))
+            write_result(crawl_ranks(links), f"{version}/ranking")
+        write_result(spark.range(1).select(F.lit(batch_id).alias("batch_id")), f"{version}/batch")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(_batch_path(f"{self.root}/state", batch_id))
-        links = None
-        if self.in_degree:
-            links = current_links(spark, self.base, self.root)
-            touched = batch.select(F.col("dst").alias("node")).distinct()
-            fresh = (touched.join(in_degrees(links), "node", "left")
-                     .select("node", F.coalesce("in_links", F.lit(0)).cast("long").alias("in_links")))
-            fresh.write.mode("overwrite").parquet(_batch_path(f"{self.root}/in_degree", batch_id))
-        if self.rerank:
-            links = links if links is not None else current_links(spark, self.base, self.root)
-            crawl_ranks(links).write.mode("overwrite").parquet(_batch_path(f"{self.root}/ranking", batch_id))
+        old = newest_version(spark, self.root, "batch")
+        if old is None:
+            raise ValueError(f"no link table under {self.root}; publish_initial starts one")
+        version = new_version(spark, self.root, "links")
+        write_result(batch.select("src", "dst", (F.col("last.action") == "add").alias("present")), f"{version}/changes")
+        changes = spark.read.parquet(f"{version}/changes")
+        links = spark.read.parquet(f"{old}/links")
+        self._publish(version, upserted(links, changes),
+                      lambda _: recounted(spark.read.parquet(f"{old}/in_degree"), links, changes), batch_id)
 
 
 def start_link_table(stream: DataFrame, sink: LinkTableSink, checkpoint: str,
@@ -116,18 +121,12 @@ def start_link_table(stream: DataFrame, sink: LinkTableSink, checkpoint: str,
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def latest_in_degrees(spark: SparkSession, root: str) -> DataFrame:
-    """Current in-degree per page: the newest batch that refreshed it wins."""
-    t = spark.read.parquet(f"{root}/in_degree")
-    last = t.groupBy("node").agg(F.max(F.struct("batch_id", "in_links")).alias("l"))
-    return last.select("node", F.col("l.in_links").alias("in_links")).where(F.col("in_links") > 0)
-
-
-def latest_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """The most recently published ranking."""
-    t = spark.read.parquet(f"{root}/ranking")
-    newest = t.agg(F.max("batch_id")).first()[0]
-    return t.where(F.col("batch_id") == newest).select("node", "rank")
+def newest_table(spark: SparkSession, root: str, name: str = "links") -> DataFrame:
+    """``links``, ``in_degree`` or ``ranking`` as of the last complete batch."""
+    version = newest_version(spark, root, "batch")
+    if version is None:
+        raise ValueError(f"no link table under {root}")
+    return spark.read.parquet(f"{version}/{name}")
 
 
 def hourly_counts(stream: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ import pytest
 from brute import prune, ranks
 
 from rankweave.plans import changes, crawl, edge_files, hosts, output, requests
-from rankweave.streaming.changes import link_state
 
 DAY = dt.datetime(2026, 3, 2, 1, 30)
 
@@ -78,14 +77,6 @@ def test_request_ids_stay_text(spark, tmp_path):
     assert {r["request_id"] for r in requests.run_requested_rankings(spark, str(tmp_path)).collect()} == {"001"}
 
 
-def test_unreadable_stream_state_is_an_error(spark, tmp_path):
-    assert link_state(spark, str(tmp_path)) is None
-    (tmp_path / "state").mkdir()
-    (tmp_path / "state" / "part-0.parquet").write_bytes(b"not a parquet file")
-    with pytest.raises(Exception):
-        link_state(spark, str(tmp_path)).collect()
-
-
 def test_rank_text_folder(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.txt").write_bytes(b"# From\tTo\r\na\tb\r\nb\tc\r\n\r\nc\ta\r\n")
