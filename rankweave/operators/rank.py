@@ -152,10 +152,10 @@ def pagerank(graph: RankGraph, iterations: int, damping: float,
     return ranks
 
 
-def rank_history(graph: RankGraph, iterations: int, damping: float) -> DataFrame:
-    """``iteration, node, rank`` for iterations 0 to ``iterations``."""
+def rank_history(graph: RankGraph, iterations: int, damping: float, start: DataFrame | None = None) -> DataFrame:
+    """``iteration, node, rank`` for iterations 0 to ``iterations``, from ``start`` (default: 1.0 everywhere)."""
     check_params(iterations, damping)
-    r0 = graph.initial_ranks()
+    r0 = start if start is not None else graph.initial_ranks()
     parts = [r0.select(F.lit(0).alias("iteration"), "node", "rank")]
     for i, r in enumerate(rank_updates(graph, r0, damping, iterations), start=1):
         parts.append(r.select(F.lit(i).alias("iteration"), "node", "rank"))
@@ -203,20 +203,41 @@ def rank_edges(edges: DataFrame, *, iterations: int, damping: float, max_rounds:
     return pagerank(rank_graph(pruned.pairs, hot_src=links.hot_src), iterations, damping)
 
 
-def passed_on(graph: RankGraph, iterations: int) -> DataFrame:
-    """``node, series``: what reaches each node along 0, 1, ... ``iterations`` links, starting with 1.0 everywhere.
+def settled_after(graph: RankGraph, damping: float, tolerance: float) -> DataFrame:
+    """``node, settled_after``: the last update that moved the node's rank by more than ``tolerance``, or 0.
+
+    An update passes on at most ``damping`` times the total change of the one before, so no node
+    moves any more once that total is within the tolerance. ``damping`` must be below 1.
+    """
+    if damping >= 1.0 or not tolerance > 0:
+        raise ValueError("ranks only settle with damping below 1 and a tolerance above 0")
+    old = graph.initial_ranks()
+    moved = graph.nodes.select("node", F.lit(0).alias("i"))
+    for i, new in enumerate(rank_updates(graph, old, damping, None), start=1):
+        if (max_change(old, new).first()["total_change"] or 0.0) <= tolerance:
+            break
+        change = F.abs(F.col("n.rank") - F.col("o.rank"))
+        moved = moved.unionByName(new.alias("n").join(old.alias("o"), "node").where(change > tolerance).select(
+            "node", F.lit(i).alias("i")))
+        old = new
+    return moved.groupBy("node").agg(F.max("i").alias("settled_after"))
+
+
+def passed_on(graph: RankGraph, iterations: int, start: DataFrame | None = None) -> DataFrame:
+    """``node, series``: what reaches each node along 0, 1, ... ``iterations`` links from ``start`` (default: 1.0 everywhere).
 
     These sums do not depend on the damping factor, and the ranks under every
     factor follow from them; see ``rank_at``.
     """
-    steps = rank_history(graph, iterations, 1.0).groupBy("node").agg(
+    steps = rank_history(graph, iterations, 1.0, start).groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("iteration", "rank"))).alias("steps"))
     return save_table(steps.select("node", F.col("steps.rank").alias("series")), "series")
 
 
 def rank_at(series: Column, damping: float, iterations: int) -> Column:
-    """The rank after ``iterations`` updates from 1.0, from a ``series`` at least that long.
+    """The rank after ``iterations`` updates, from a ``series`` at least that long.
 
+    What a series starts with is also what each update adds in place of 1.0.
     With ``s(j)`` for what arrives along j links, unrolling the update gives
     ``(1 - d) * (s(0) + d s(1) + ... + d^(k-1) s(k-1)) + d^k s(k)``.
     """

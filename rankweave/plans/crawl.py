@@ -230,6 +230,11 @@ def convergence_trace(spark: SparkSession, tables: str) -> DataFrame:
     return rows
 
 
+def rank_delta_per_iteration(spark: SparkSession, tables: str) -> DataFrame:
+    """Per page, the last update at damping 0.15 that moved its rank by more than 1e-6."""
+    return R.settled_after(ranked_crawl(crawl_edges(spark, tables)).graph, DEFAULT_DAMPING, 1e-6)
+
+
 def _low_and_high(spark: SparkSession, tables: str) -> DataFrame:
     """``node, rank_low, rank_high``: ranks at damping 0.15 and 0.85 from one run over the links."""
     pruned = G.prune_links(G.prepare_links(crawl_edges(spark, tables)), PRUNING_ROUNDS)

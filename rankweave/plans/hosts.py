@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from ..functions.text import trim_white, url_host, url_key
 from ..operators import graph as G
+from ..operators import rank as R
 from ..operators.order import top_k, top_k_per_group
-from .crawl import crawl_edges, crawl_ranks, link_rank, pruning_report
+from .crawl import DEFAULT_DAMPING, ITERATIONS, crawl_edges, crawl_ranks, link_rank, pruning_report, ranked_crawl
+
+TRUSTED_HOST = "hub.example"
 
 
 def page_urls(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,6 +74,25 @@ def top_pages_with_urls(spark: SparkSession, tables: str) -> DataFrame:
             .select(F.col("position").cast("int"), "node", "rank", "url", "host"))
 
 
+def trusted_rank(spark: SparkSession, tables: str, host: str = TRUSTED_HOST) -> DataFrame:
+    """Rank of every page, and how much of it comes from the pages of one trusted host.
+
+    Only trusted pages bring rank in; it is passed on along links as in the ranking itself.
+    """
+    graph = ranked_crawl(crawl_edges(spark, tables)).graph
+    trusted = current_urls(page_urls(spark, tables)).where(F.col("host") == host).select(
+        F.col("node_id").alias("node"), F.lit(1.0).alias("own"))
+    start = graph.nodes.join(trusted, "node", "left").select("node", F.coalesce("own", F.lit(0.0)).alias("rank"))
+
+    def ranks(start: DataFrame | None, name: str) -> DataFrame:
+        series = R.passed_on(graph, ITERATIONS, start)
+        return series.select("node", R.rank_at(F.col("series"), DEFAULT_DAMPING, ITERATIONS).alias(name))
+
+    both = ranks(None, "rank").join(ranks(start, "part"), "node")
+    # Sums in another order may differ in the last digit.
+    return both.select("node", "rank", F.least("part", "rank").alias("trusted_rank"))
+
+
 def host_edges(spark: SparkSession, tables: str) -> DataFrame:
     """One edge per link between pages on different known hosts, repeats kept."""
     hosts = current_urls(page_urls(spark, tables)).where(F.col("host").isNotNull()).select("node_id", "host")

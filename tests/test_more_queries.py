@@ -115,6 +115,32 @@ def test_convergence(spark, small):
     assert max(abs(b[k] - a[k]) for k in a) <= 1e-10 < max(abs(a[k] - ranks(e10, n - 2, 0.15)[k]) for k in a)
 
 
+def test_updates_until_a_page_settles(spark, small):
+    e10 = prune([(r["src"], r["dst"]) for r in rows(small, "web_links") if r["dst"] is not None], 10)
+    steps = [ranks(e10, i, 0.15) for i in range(16)]
+    expected = {k: max([i for i in range(1, 16) if abs(steps[i][k] - steps[i - 1][k]) > 1e-6], default=0) for k in steps[0]}
+    got = crawl.rank_delta_per_iteration(spark, small)
+    assert dict(got.dtypes) == {"node": "bigint", "settled_after": "int"}
+    assert {r["node"]: r["settled_after"] for r in got.collect()} == expected
+
+
+def test_trusted_part_of_the_ranks(spark, small):
+    e10 = prune([(r["src"], r["dst"]) for r in rows(small, "web_links") if r["dst"] is not None], 10)
+    trusted = {r["node_id"] for r in hosts.resolve_page_urls(spark, small).collect() if r["host"] == "hub.example"}
+    out = Counter(a for a, _ in e10)
+    nodes = {n for e in e10 for n in e}
+    part = {n: float(n in trusted) for n in nodes}
+    for _ in range(10):
+        into = defaultdict(float)
+        for a, b in e10:
+            into[b] += part[a] / out[a]
+        part = {n: 0.85 * (n in trusted) + 0.15 * into[n] for n in nodes}
+    got = {r["node"]: r for r in hosts.trusted_rank(spark, small).collect()}
+    assert {n: r["trusted_rank"] for n, r in got.items()} == pytest.approx(part, abs=1e-12)
+    assert {n: r["rank"] for n, r in got.items()} == pytest.approx(ranks(e10, 10, 0.15), abs=1e-12)
+    assert all(0 <= r["trusted_rank"] <= r["rank"] and (r["trusted_rank"] == 0) == (part[n] == 0) for n, r in got.items())
+
+
 def test_quantiles(spark, small):
     r = crawl_ranks_py(small)
     values = sorted(r.values())
