@@ -32,7 +32,7 @@ _WEAK = {
                       r"[A-Za-z0-9+/_-]{24,}"),
     "user": re.compile(r"""\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
                        re.ASCII | re.IGNORECASE),
-    "endpoint": re.compile(r"\b(?:[a-z][a-z0-9+]*://[\w.-]+(?::\d+)?|(?:\d{1,3}\.){3}\d{1,3}:\d+)[\w./-]*", re.ASCII),
+    "endpoint": re.compile(r"\b(?:[a-z][a-z0-9+]{0,40}://[\w.-]+(?::\d+)?|(?:\d{1,3}\.){3}\d{1,3}:\d+)[\w./-]*", re.ASCII),
 }
 KINDS = (*_STRONG, *_WEAK)
 _IDENTIFIES, _PROVES = {"access", "user"}, {"assign", "hex", "key"}
