@@ -3,7 +3,9 @@
 Clean prose needs few tokens for its characters, rarely falls back to single bytes, and spreads
 its tokens widely. Each vocabulary measures characters per token, the share of byte-fallback
 tokens and the entropy of the token distribution; a text outside the band of its script under
-any vocabulary is rejected.
+any vocabulary is rejected. Those bands are wide, as they hold for every language of a script. What
+is normal for one language comes from the documents themselves: a text with far fewer characters
+per token than the other texts of its language is rejected too.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankweave.llm import tables, tokens, words
 
@@ -43,9 +46,13 @@ BANDS = {
 _LEAD_BYTES = {"latin": (0xC3, 0xCA), "greek": (0xCE, 0xCF), "cyrillic": (0xD0, 0xD3), "semitic": (0xD6, 0xDB),
                "indic": (0xE0, 0xE0), "east asian": (0xE3, 0xED)}
 
+FENCE = 1.5  # quartile distances below the lower quartile, Tukey's usual limit for outliers
+LEAST_TEXTS = 50  # different texts from which a language's quartiles are taken
+
 _REPEAT_WINDOW = 8
 _FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
-           "script string, chars_per_token double, byte_share double, token_bits double, kept boolean")
+           "script string, chars_per_token double, byte_share double, token_bits double, kept boolean, "
+           "all_chars_per_token array<double>")
 
 
 def _scripts(texts: pa.Array) -> np.ndarray:
@@ -107,7 +114,7 @@ def measures(texts: pa.Array, paths: tuple[str, ...], bands: dict[str, Band]) ->
     failed = (n_words < 20) | (100 * repeated > 30 * n_words)
     script = _scripts(texts)
     low, high, bytes_most, bits_least = np.array([bands[name] for name in BANDS], float)[script].T
-    kept, shown = ~failed, {}
+    kept, shown, all_chars = ~failed, {}, []
     for path in paths:
         vocabulary = tokens.vocabulary(path)
         ids, starts = vocabulary.ids(distinct)
@@ -118,24 +125,28 @@ def measures(texts: pa.Array, paths: tuple[str, ...], bands: dict[str, Band]) ->
         one = {"chars_per_token": chars / some, "byte_share": words.per_text(fallback, own) / some,
                "token_bits": _spread(ids.astype(np.int64), words.owners(own), totals)}
         shown = shown or one
+        all_chars.append(one["chars_per_token"])
         kept &= (one["chars_per_token"] >= low) & (one["chars_per_token"] <= high) & (one["byte_share"] <= bytes_most)
         kept &= one["token_bits"] >= bits_least * np.minimum(1, np.log2(some) / 9)
     return {"n_words": n_words, "word_chars": chars, "n_symbols": pc.count_substring_regex(texts, "[#*$%&|<>]"),
             "n_dup_lines": _duplicate_lines(texts), "n_repeat_words": repeated, "base_failed": failed,
-            "script": np.array(list(BANDS))[script], **shown, "kept": kept}
+            "script": np.array(list(BANDS))[script], **shown, "kept": kept,
+            "all_chars_per_token": pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(paths), np.ravel(all_chars, "F"))}
 
 
 def quality(text: Column, vocabularies: tuple[str, ...], bands: dict[str, Band] = BANDS) -> Column:
-    """The measures of each text and the verdict ``kept``, as one struct.
+    """The measures of each text and the verdict ``kept`` by its script's band, as one struct.
 
-    ``vocabularies`` are paths of vocabulary files; the shown measures are those of the first.
+    ``vocabularies`` are paths of vocabulary files; the shown measures are those of the first, and
+    ``all_chars_per_token`` has one value for each.
     Texts under 20 words, or with over 30 % of their words in repeated runs of eight, fail before
     any vocabulary is asked. A null or empty text has no words and so is not kept.
     """
     def work(texts):
         return measures(texts, tuple(vocabularies), bands)
 
-    return tables.text_function(work, _FIELDS, tokens.SLICE_BYTES)(text)
+    # Spark would otherwise run the function once more for every filter on its result.
+    return tables.text_function(work, _FIELDS, tokens.SLICE_BYTES).asNondeterministic()(text)
 
 
 def _files(folder: str | None) -> tuple[str, ...]:
@@ -143,12 +154,46 @@ def _files(folder: str | None) -> tuple[str, ...]:
     return tuple(os.path.join(folder, name) for name in VOCABULARIES)
 
 
+def usual_chars(measured: DataFrame) -> DataFrame:
+    """The least characters per token that are usual in each language and script, one value a vocabulary.
+
+    ``measured`` has ``lang`` and the fields of ``quality``. Copies count once, so that a text
+    repeated many times does not set the norm. Languages with few texts have no row.
+    """
+    texts = measured.where("kept").select("lang", "script", "all_chars_per_token").distinct()
+
+    def fence(i: int) -> Column:
+        quartiles = F.percentile_approx(F.col("all_chars_per_token")[i], [0.25, 0.75])
+        return quartiles[0] - FENCE * (quartiles[1] - quartiles[0])
+
+    least = F.array(*map(fence, range(len(VOCABULARIES))))
+    return texts.groupBy("lang", "script").agg(F.count("*").alias("texts"), least.alias("least")).where(
+        F.col("texts") >= LEAST_TEXTS).select(F.col("lang").alias("of_lang"), F.col("script").alias("of_script"), "least")
+
+
+def _judged(measured: DataFrame, usual: DataFrame) -> DataFrame:
+    """``measured`` with ``kept`` narrowed to texts that are usual in their language."""
+    same = F.col("lang").eqNullSafe(F.col("of_lang")) & (F.col("script") == F.col("of_script"))
+    enough = F.forall(F.arrays_zip("all_chars_per_token", "least"), lambda v: v["all_chars_per_token"] >= v["least"])
+    return measured.join(F.broadcast(usual), same, "left").withColumn(
+        "kept", F.col("kept") & F.coalesce(enough, F.lit(True))).drop("of_lang", "of_script", "least", "all_chars_per_token")
+
+
 def keep_clean(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFrame:
-    """The rows of ``docs`` whose text passes, unchanged; repeated rows pass or fail together."""
-    return docs.where(quality(docs["text"], _files(vocabulary_dir))["kept"])
+    """The rows of ``docs`` whose text passes, unchanged; repeated rows pass or fail together.
+
+    The texts are measured twice, first for what is usual in each ``lang`` and then for the verdict,
+    so that they need not be written out in between.
+    """
+    found = quality(docs["text"], _files(vocabulary_dir))
+    measured = docs.select("lang", found.alias("found")).select("lang", "found.*")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "lang", found.alias("found")).select("doc", "lang", "found.*")
+    return _judged(rows, usual_chars(measured)).where("kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document, to see why a document was dropped."""
     docs = tables.documents(spark, tables_dir)
-    return docs.select("doc_id", quality(docs["text"], _files(None)).alias("found")).select("doc_id", "found.*")
+    found = quality(docs["text"], _files(None))
+    measured = tables.stored(docs.select("doc_id", "lang", found.alias("found")).select("doc_id", "lang", "found.*"))
+    return _judged(measured, usual_chars(measured)).drop("lang")
