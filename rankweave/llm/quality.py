@@ -11,6 +11,9 @@ per token than the other texts of its language is rejected too.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -49,27 +52,45 @@ _LEAD_BYTES = {"latin": (0xC3, 0xCA), "greek": (0xCE, 0xCF), "cyrillic": (0xD0,
 FENCE = 1.5  # quartile distances below the lower quartile, Tukey's usual limit for outliers
 LEAST_TEXTS = 50  # different texts from which a language's quartiles are taken
 
+# In other scripts the vocabularies hold letters as single bytes, so that their tokens say nothing.
+_NO_BAND = Band(0, np.inf, 1, 0)
+_SAME_LETTER = re.compile(r"(\w)\1{2,}")
+
 _REPEAT_WINDOW = 8
 _FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
            "script string, chars_per_token double, byte_share double, token_bits double, kept boolean, "
            "all_chars_per_token array<double>")
 
 
+def _other_script(text: str, least: int) -> str | None:
+    """The most frequent script outside ``_LEAD_BYTES``, if such scripts have over ``least`` letters."""
+    found = Counter()
+    for letter, n in Counter(text).items():
+        if letter.isalpha() and not any(a <= letter.encode()[0] <= b for a, b in ((0, 0x7F), *_LEAD_BYTES.values())):
+            found[unicodedata.name(letter, "unnamed").split()[0].lower()] += n
+    return max(found, key=found.get) if found.total() > least else None
+
+
 def _scripts(texts: pa.Array) -> np.ndarray:
-    """Position in ``BANDS`` of the script with the most letters, Latin on a tie."""
+    """Name of the script with the most letters, Latin on a tie; not all have a band."""
     sizes = pc.binary_length(texts).to_numpy()
     data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
     ends = np.cumsum(sizes, dtype=np.int64)
     lead = np.full(256, -1, np.int8)
+    lead[0xC2:] = len(BANDS)
     for i, name in enumerate(BANDS):
         first, last = _LEAD_BYTES[name]
         lead[first:last + 1] = i
     lead[ord("A"):ord("Z") + 1] = lead[ord("a"):ord("z") + 1] = 0
     found, counts = lead[data], []
-    for i in range(len(BANDS)):
+    for i in range(len(BANDS) + 1):
         at = np.flatnonzero(found == i)
         counts.append(np.diff(np.searchsorted(at, ends), prepend=0))
-    return np.argmax(counts, axis=0)
+    *listed, others = counts
+    names, most = np.array(list(BANDS), object)[np.argmax(listed, axis=0)], np.max(listed, axis=0)
+    for i in np.flatnonzero(others > most):
+        names[i] = _other_script(texts[int(i)].as_py(), most[i]) or names[i]
+    return names
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
@@ -113,8 +134,11 @@ def measures(texts: pa.Array, paths: tuple[str, ...], bands: dict[str, Band]) ->
     repeated = _repeated_words(words.hashes(distinct)[codes], offsets)
     failed = (n_words < 20) | (100 * repeated > 30 * n_words)
     script = _scripts(texts)
-    low, high, bytes_most, bits_least = np.array([bands[name] for name in BANDS], float)[script].T
+    low, high, bytes_most, bits_least = np.array([bands.get(name, _NO_BAND) for name in script], float).reshape(-1, 4).T
     kept, shown, all_chars = ~failed, {}, []
+    for i in np.flatnonzero([name not in bands for name in script]):
+        text = texts[int(i)].as_py()
+        kept[i] &= 100 * sum(len(m[0]) for m in _SAME_LETTER.finditer(text)) <= 30 * len(text)
     for path in paths:
         vocabulary = tokens.vocabulary(path)
         ids, starts = vocabulary.ids(distinct)
@@ -130,7 +154,7 @@ def measures(texts: pa.Array, paths: tuple[str, ...], bands: dict[str, Band]) ->
         kept &= one["token_bits"] >= bits_least * np.minimum(1, np.log2(some) / 9)
     return {"n_words": n_words, "word_chars": chars, "n_symbols": pc.count_substring_regex(texts, "[#*$%&|<>]"),
             "n_dup_lines": _duplicate_lines(texts), "n_repeat_words": repeated, "base_failed": failed,
-            "script": np.array(list(BANDS))[script], **shown, "kept": kept,
+            "script": script, **shown, "kept": kept,
             "all_chars_per_token": pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(paths), np.ravel(all_chars, "F"))}
 
 
@@ -140,7 +164,8 @@ def quality(text: Column, vocabularies: tuple[str, ...], bands: dict[str, Band]
     ``vocabularies`` are paths of vocabulary files; the shown measures are those of the first, and
     ``all_chars_per_token`` has one value for each.
     Texts under 20 words, or with over 30 % of their words in repeated runs of eight, fail before
-    any vocabulary is asked. A null or empty text has no words and so is not kept.
+    any vocabulary is asked. A null or empty text has no words and so is not kept. In a script without
+    a band, a text passes unless over 30 % of it are runs of one letter.
     """
     def work(texts):
         return measures(texts, tuple(vocabularies), bands)
