@@ -1,8 +1,8 @@
 """Secret scan that links the parts of a credential.
 
 Some strings give a secret away by themselves: a value assigned to ``password``, a cloud access
-identifier, a long hex run. Others, such as a random-looking string, a user name or an address,
-are harmless alone. These weak candidates are reported only where the parts that complete a
+identifier, a long hex run. Others, such as a random-looking string, a UUID, a user name or an
+address, are harmless alone. These weak candidates are reported only where the parts that complete a
 credential lie within ``reach`` characters of them in the same text.
 """
 
@@ -27,18 +27,28 @@ _STRONG = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]+"), 0, 16),
 }
-_WEAK = {
-    "key": re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
-                      r"[A-Za-z0-9+/_-]{24,}"),
-    "user": re.compile(r"""\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
-                       re.ASCII | re.IGNORECASE),
-    "endpoint": re.compile(r"\b(?:[a-z][a-z0-9+]{0,40}://[\w.-]+(?::\d+)?|(?:\d{1,3}\.){3}\d{1,3}:\d+)[\w./-]*", re.ASCII),
-}
-KINDS = (*_STRONG, *_WEAK)
+_LOGIN = r"://([^\x00-\x20/:@]+):([^\x00-\x20/@]+)@"  # user and password in a URL
+_HOST = r"[\w.-]+(?::\d+)?[\w./-]*"
+_URL = re.compile(rf"{_LOGIN}({_HOST})", re.ASCII)
+# Kind, pattern and the group that is the span. Of overlapping spans of one kind the first pattern's counts.
+_WEAK = [
+    ("key", _URL, 2),
+    ("key", re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
+                       r"[A-Za-z0-9+/_-]{24,}"), 0),
+    ("key", re.compile(r"(?<![A-Za-z0-9_-])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![A-Za-z0-9_-])"), 0),
+    ("key", re.compile(r"(?<![A-Za-z0-9+/_-])(?=[a-z_]*[0-9])(?=[0-9_]*[a-z])[a-z0-9_]{24,}+(?![A-Z+/-])"), 0),
+    ("user", _URL, 1),
+    ("user", re.compile(r"""\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
+                        re.ASCII | re.IGNORECASE), 0),
+    ("endpoint", _URL, 3),
+    ("endpoint", re.compile(rf"\b(?:[a-z][a-z0-9+]{{0,40}}(?!{_LOGIN})://[\w.-]+(?::\d+)?|(?:\d{{1,3}}\.){{3}}\d{{1,3}}:\d+)[\w./-]*",
+                            re.ASCII), 0),
+]
+KINDS = (*_STRONG, "key", "user", "endpoint")
 _IDENTIFIES, _PROVES = {"access", "user"}, {"assign", "hex", "key"}
 
 # A text without any of these has no identifier or secret worth linking.
-_ANY = (r"AKIA[A-Z0-9]{14}|[0-9a-f]{16}|[A-Za-z0-9+/_-]{24}"
+_ANY = (rf"AKIA[A-Z0-9]{{14}}|[0-9a-f]{{16}}|[A-Za-z0-9+/_-]{{24}}|{_LOGIN}"
         r"|(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{12}")
 
 
@@ -57,9 +67,9 @@ def credential_spans(text: str, reach: int = REACH) -> list[tuple[int, int, str]
     found = [(m.start(), m.end(), kind) for kind, (pattern, group, least) in _STRONG.items()
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     strong = sorted(found)
-    for kind, pattern in _WEAK.items():
-        spans = [(m.start(), m.end(), kind) for m in pattern.finditer(text)]
-        inside = _near(spans, strong, -1)
+    for kind, pattern, group in _WEAK:
+        spans = [(*m.span(group), kind) for m in pattern.finditer(text)]
+        inside = _near(spans, sorted(strong + [s for s in found[len(strong):] if s[2] == kind]), -1)
         found += [s for s, taken in zip(spans, inside) if not taken]
     found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
     identifiers = [s for s in found if s[2] in _IDENTIFIES]
