@@ -63,7 +63,7 @@ def _places(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def encoded(text: Column, vocabulary: str, end: int = END) -> Column:
     """``struct<place, size, ids>`` of a text: Hilbert key, number of tokens with ``end``, 32-bit ids."""
     def work(texts):
-        ids, offsets = tokens.vocabulary(vocabulary).texts(texts)
+        ids, offsets = tokens.vocabulary(vocabulary).texts(texts, specials=True)
         ids = np.insert(ids, offsets[1:], end).astype("<u4")
         offsets = offsets + np.arange(len(offsets))
         data = pa.Array.from_buffers(pa.large_binary(), len(texts),

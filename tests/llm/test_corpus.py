@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
-from conftest import docs_of, prose
+from made_texts import docs_of, prose
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rankweave.llm import components, mixing, multiset, near_copies, packing, repeated_passages, token_counts, tokens
@@ -224,9 +225,19 @@ def test_packing_holds_every_token_once(odd_docs, no_docs):
     assert packing.packed(no_docs).count() == 0
 
 
-def test_pipeline(spark, odd_docs, tmp_path):
+def test_pipeline(spark, odd_docs, no_docs, tmp_path):
     texts = [prose(i, 90) for i in range(30)] + [prose(3, 90)] * 3 + ["short"]
-    docs = docs_of(spark, texts, sources=("a", "b")).select("doc_id", "text", "lang", "source", "n_chars")
-    docs.unionByName(odd_docs.select(docs.columns).withColumn("doc_id", F.col("doc_id") + 100)).write.parquet(str(tmp_path / "documents.parquet"))
-    got = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
+    columns = ["doc_id", "text", "lang", "source", "n_chars"]
+    docs = docs_of(spark, texts, sources=("a", "b")).select(columns)
+    docs.unionByName(odd_docs.select(columns).withColumn("doc_id", F.col("doc_id") + 100)).write.parquet(str(tmp_path / "all" / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path / "all")).collect()
+    got = {r["doc_id"] for r in pieces}
     assert got & set(range(34)) and not got & {30, 31, 32, 33}
+    # The tokens are those of each text as a whole, though the quality rules ask for single words before.
+    tokenizer = Tokenizer.from_file(packing.os.path.join(packing.os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for p in pieces:
+        if p["doc_id"] is not None and p["doc_id"] < 34:
+            whole = [*tokenizer.encode(texts[p["doc_id"]], add_special_tokens=False).ids, 0]
+            assert np.frombuffer(p["tokens"], "<u4").tolist() == whole[p["start"]:p["start"] + p["length"]]
+    no_docs.select(columns).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
