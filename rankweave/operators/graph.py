@@ -49,10 +49,15 @@ def vertices(edges: DataFrame) -> DataFrame:
 
 
 def dangling_nodes(edges: DataFrame) -> DataFrame:
-    """Nodes that are linked to but are the source of no row (``node``)."""
-    targets = edges.where(F.col("dst").isNotNull()).select(F.col("dst").alias("node")).distinct()
-    sources = edges.where(F.col("src").isNotNull()).select(F.col("src").alias("node")).distinct()
-    return targets.join(sources, "node", "left_anti")
+    """Nodes that are linked to but link nowhere (``node``).
+
+    A row without a target is no edge, so it makes its page no source. Both roles of
+    a node meet in one partial aggregation, where a hub costs one row per task.
+    """
+    ends = valid_edges(edges).select(F.explode(F.array(
+        F.struct(F.col("src").alias("node"), F.lit(True).alias("links")),
+        F.struct(F.col("dst").alias("node"), F.lit(False).alias("links")))).alias("end")).select("end.*")
+    return ends.groupBy("node").agg(F.max("links").alias("links")).where(~F.col("links")).select("node")
 
 
 def drop_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:

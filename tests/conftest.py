@@ -18,7 +18,3 @@ def spark():
 def data_dir():
     root = os.environ["TEST_DATA_DIR"]
     return root
-
-
-def edges_df(spark, pairs, dtype="string"):
-    return spark.createDataFrame(pairs, f"src {dtype}, dst {dtype}")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import edges_df
+from small_tables import edges_df
 from rankweave.operators import graph as G
 from rankweave.operators import graph_state as S
 from rankweave.operators import rank as R

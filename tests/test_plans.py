@@ -1,6 +1,6 @@
 """Plan shape: one exchange per rank update, pushdown to the scan, no Python."""
 
-from conftest import edges_df
+from small_tables import edges_df
 from rankweave.operators import graph as G
 from rankweave.operators import rank as R
 from rankweave.plans.walk import walk_step

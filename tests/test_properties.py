@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from brute import prune, ranks
-from conftest import edges_df
+from small_tables import edges_df
 from rankweave.operators import graph as G
 from rankweave.plans.crawl import crawl_ranks
 

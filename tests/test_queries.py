@@ -46,7 +46,7 @@ def test_vertices_and_dead_ends(spark, tables):
     dsts = {r["dst"] for r in links if r["dst"] is not None}
     assert {r["node"] for r in crawl.vertices(spark, tables).collect()} == srcs | dsts
     got = [r["node"] for r in crawl.dangling_nodes(spark, tables).collect()]
-    assert sorted(got) == sorted(dsts - srcs)
+    assert sorted(got) == sorted(dsts - {r["src"] for r in links if r["dst"] is not None})
 
 
 def test_drop_nodes(spark, tables):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import prune, ranks
-from conftest import edges_df
+from small_tables import edges_df
 from rankweave.operators import graph as G
 from rankweave.operators import rank as R
 from rankweave.plans.crawl import crawl_ranks
