@@ -5,7 +5,9 @@ signatures, so texts that agree on a long prefix stand next to each other, and t
 texts are told apart adapts to how crowded their region is. Neighbours with a common prefix are
 candidates, and their full sets of shingles decide. Once neighbours are linked, only texts of
 different groups are still compared, over wider and wider stretches of the order until no region
-has any left. So a large group of copies costs a few comparisons a text and not one for each pair.
+has any left, and only where their signatures in all trees agree about as much as those of linked
+texts do. So a large group of copies, near or not so near, costs a few comparisons a text and not one
+for each pair.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ LEAST = 85  # percent of the united shingles that linked texts share
 TREES = 16
 DEPTH = 4  # values that candidates have in common at least; 16 trees miss 1 in 100,000 pairs that share 85 %
 _LEVELS = 8  # values in a signature, one byte each
-_WIDER = 16
+_WIDER = 64
+_SPREADS = 5.5  # standard deviations by which the signatures of linked texts may differ more than expected
 _FIELDS = "n int, mark_a long, mark_b long, signatures array<long>"
 
 
@@ -76,24 +79,34 @@ def _signed(size: int):
     return work
 
 
+def _alike(a: np.ndarray, b: np.ndarray, least: int) -> np.ndarray:
+    """Which rows of signatures may belong to texts that share ``least`` percent; 1 in 10 million that do are missed."""
+    values, share = TREES * _LEVELS, least / 100
+    most = values * (1 - share) + _SPREADS * np.sqrt(values * share * (1 - share))
+    return np.concatenate([((a[i:i + 4096] ^ b[i:i + 4096]).view(np.uint8) != 0).sum(1) <= most for i in range(0, len(a), 4096)])
+
+
 def _neighbours(near: int, far: int, least: int):
     """Candidates ``near`` to ``far`` places apart in each tree, from rows in the order of the trees.
 
-    Rows with ``b`` are candidates. Rows with ``node`` alone are the first and last of a partition,
-    whose neighbours may lie in the next one. A row without either says that a region has more.
+    Rows with ``b`` are candidates. Rows with ``node`` are those near the ends of a partition whose
+    region may go on in the next one. A row without either says that a region has more.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, head = None, 0
+        held, head, region = None, 0, None
         for batch in batches:
             if not len(batch):
                 continue
-            if head < far + 1:
-                yield _border(batch.slice(0, far + 1 - head))
-                head += len(batch)
             old = 0 if held is None else len(held)
             rows = batch if held is None else pa.concat_batches([held, batch])
             tree, signature, node, root, n = (rows.column(i).to_numpy() for i in range(5))
             prefix = signature >> (8 * (_LEVELS - DEPTH))
+            region = region or (tree[0], prefix[0])
+            if head < far + 1:
+                first = np.arange(old, min(len(rows), old + far + 1 - head))
+                yield _out(rows.take(pa.array(first[(tree[first] == region[0]) & (prefix[first] == region[1])])))
+                head += len(batch)
+            everywhere = rows.column("all").flatten().to_numpy().reshape(len(rows), -1)
             for step in range(near, min(far + 1, len(rows) - 1) + 1):
                 first = np.arange(max(0, old - step), len(rows) - step)
                 last = first + step
@@ -103,39 +116,45 @@ def _neighbours(near: int, far: int, least: int):
                 last = first + step
                 smaller, larger = np.minimum(n[first], n[last]), np.maximum(n[first], n[last])
                 first = first[(root[first] != root[last]) & (100 * smaller >= least * larger)]
+                if len(first) and everywhere.shape[1]:
+                    first = first[_alike(everywhere[first], everywhere[first + step], least)]
                 if step > far:
                     if len(first):
-                        yield _out(1)
+                        yield _out({}, 1)
                 elif len(first):
                     a, b = node[first], node[first + step]
-                    yield _out(len(first), a=np.minimum(a, b), b=np.maximum(a, b), tree=tree[first])
+                    yield _out({"a": np.minimum(a, b), "b": np.maximum(a, b), "tree": tree[first]}, len(first))
             held = rows.slice(max(0, len(rows) - far - 1))
+            last = (tree[-1], prefix[-1])
         if held is not None:
-            yield _border(held)
+            same = (held.column("tree").to_numpy() == last[0]) & (held.column("signature").to_numpy() >> (8 * (_LEVELS - DEPTH)) == last[1])
+            yield _out(held.filter(pa.array(same)))
     return work
 
 
-_FOREST = pa.schema([("tree", pa.int32()), ("signature", pa.int64()), ("node", pa.int64()), ("root", pa.int64()), ("n", pa.int32())])
-_FOUND = pa.schema([*_FOREST, ("a", pa.int64()), ("b", pa.int64())])
-
-
-def _out(rows: int, **columns) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in _FOUND], schema=_FOUND)
+_FOREST = {"tree": pa.int32(), "signature": pa.int64(), "node": pa.int64(), "root": pa.int64(), "n": pa.int32(), "all": pa.list_(pa.int64())}
+_FOUND = pa.schema(_FOREST | {"a": pa.int64(), "b": pa.int64()})
 
 
-def _border(rows: pa.RecordBatch) -> pa.RecordBatch:
-    return _out(len(rows), **{name: rows.column(name) for name in _FOREST.names})
+def _out(columns: dict | pa.RecordBatch, rows: int = 0) -> pa.RecordBatch:
+    if isinstance(columns, pa.RecordBatch):
+        columns, rows = dict(zip(columns.schema.names, columns.columns)), len(columns)
+    return pa.record_batch([pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(rows, f.type) for f in _FOUND], schema=_FOUND)
 
 
 def _candidates(forest: DataFrame, near: int, far: int, least: int) -> DataFrame:
-    """``(a, b, tree)`` of rows up to ``far`` places apart; a row of nulls where a region has more."""
-    order, kind = ["tree", "signature", "node"], "tree int, signature long, node long, root long, n int, a long, b long"
+    """``(a, b, tree)`` of rows up to ``far`` places apart; a row of nulls where a region has more.
+
+    ``all`` has the signatures of all trees, or nothing where the neighbours are so few that all are candidates.
+    """
+    order = ["tree", "signature", "node"]
+    kind = "tree int, signature long, node long, root long, n int, all array<long>, a long, b long"
     parts = int(forest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forest = forest.select(*_FOREST.names)
+    forest = forest.select(*_FOREST)
     found = tables.stored(forest.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_neighbours(near, far, least), kind))
-    # A few rows from each partition, however large the partitions are.
-    borders = found.where("node is not null").select(forest.columns).distinct().repartition(1).sortWithinPartitions(*order)
-    across = borders.mapInArrow(_neighbours(near, far, least), kind)
+    borders = found.where("node is not null").select(forest.columns).dropDuplicates(["tree", "node"])
+    region = F.shiftright("signature", 8 * (_LEVELS - DEPTH))
+    across = borders.repartition(parts, "tree", region).sortWithinPartitions(*order).mapInArrow(_neighbours(near, far, least), kind)
     return tables.stored(found.unionByName(across).where("node is null").select("a", "b", "tree"))
 
 
@@ -170,8 +189,8 @@ def near_duplicates(docs: DataFrame, least: int = LEAST, shingle: int = SHINGLE)
     sets = rows.where("n > 0").groupBy(marks).agg(
         F.min("doc_id").alias("smallest"), F.min(F.struct("doc_id", "version")).alias("shown"), F.first("signatures").alias("signatures"))
     nodes = tables.stored(sets.withColumn("node", F.monotonically_increasing_id()))
-    forest = nodes.select("n", "node", F.col("node").alias("root"), F.posexplode("signatures").alias("tree", "signature"))
-    pairs = _candidates(forest, 1, 1, least)
+    forest = nodes.select("n", "node", F.col("node").alias("root"), F.col("signatures").alias("all"), F.posexplode("signatures").alias("tree", "signature"))
+    pairs = _candidates(forest.withColumn("all", F.expr("cast(array() as array<long>)")), 1, 1, least)
     # Whoever has no neighbour with a common prefix has no candidate at all.
     asked = tables.stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct())
     wanted = nodes.join(asked, "node").select("node", F.col("shown.doc_id").alias("of_doc"), F.col("shown.version").alias("of_version"))

@@ -58,19 +58,21 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every ``size`` consecutive words; windows across texts included."""
+    """A 64-bit hash of every ``size`` consecutive words; windows across texts included.
+
+    Each place in a window has a factor of its own, a power of one odd number, so order counts.
+    """
     count = max(0, len(word_hashes) - size + 1)
     # Doubling: the hash of 2n words comes from two hashes of n words.
-    total, done, power, width = np.zeros(count, np.uint64), 0, word_hashes * _MIX ^ (word_hashes >> np.uint64(29)), 1
+    total, done, power, width, factor = np.zeros(count, np.uint64), 0, word_hashes, 1, int(_MIX)
     while width <= size:
         if size & width:
-            total = (total ^ (total >> np.uint64(31))) * _MIX + power[done:done + count]
+            total = total * np.uint64(factor) + power[done:done + count]
             done += width
         if 2 * width <= size:
-            left, right = power[:len(power) - width], power[width:]
-            power = (left ^ (left >> np.uint64(31))) * _MIX + right
-        width *= 2
-    return total
+            power = power[:len(power) - width] * np.uint64(factor) + power[width:]
+        width, factor = 2 * width, factor * factor % 2**64
+    return (total ^ (total >> np.uint64(32))) * _MIX
 
 
 def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
