@@ -3,11 +3,9 @@
 Every text has a MinHash signature in each of several trees. A tree is the sorted order of its
 signatures, so texts that agree on a long prefix stand next to each other, and the depth at which
 texts are told apart adapts to how crowded their region is. Neighbours with a common prefix are
-candidates, and their full sets of shingles decide. Once neighbours are linked, only texts of
-different groups are still compared, over wider and wider stretches of the order until no region
-has any left, and only where their signatures in all trees agree about as much as those of linked
-texts do. So a large group of copies, near or not so near, costs a few comparisons a text and not one
-for each pair.
+candidates, and their full sets of shingles decide. Where a region still holds texts of different
+groups after that, its texts are compared with those before them in the same order, which yields a
+link for each pair of groups and not for each pair of texts.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankweave.llm import tables, words
@@ -28,8 +26,7 @@ LEAST = 85  # percent of the united shingles that linked texts share
 TREES = 16
 DEPTH = 4  # values that candidates have in common at least; 16 trees miss 1 in 100,000 pairs that share 85 %
 _LEVELS = 8  # values in a signature, one byte each
-_WIDER = 64
-_SPREADS = 5.5  # standard deviations by which the signatures of linked texts may differ more than expected
+_WINDOW = 4096  # texts of a region that are held at once; more where a region needs it
 _FIELDS = "n int, mark_a long, mark_b long, signatures array<long>"
 
 
@@ -79,82 +76,88 @@ def _signed(size: int):
     return work
 
 
-def _alike(a: np.ndarray, b: np.ndarray, least: int) -> np.ndarray:
-    """Which rows of signatures may belong to texts that share ``least`` percent; 1 in 10 million that do are missed."""
-    values, share = TREES * _LEVELS, least / 100
-    most = values * (1 - share) + _SPREADS * np.sqrt(values * share * (1 - share))
-    return np.concatenate([((a[i:i + 4096] ^ b[i:i + 4096]).view(np.uint8) != 0).sum(1) <= most for i in range(0, len(a), 4096)])
+_FOREST = {"tree": pa.int32(), "signature": pa.int64(), "node": pa.int64(), "root": pa.int64(), "shingles": pa.list_(pa.int64())}
+_FOUND = pa.schema(_FOREST | {"a": pa.int64(), "b": pa.int64()})
+
 
+def _out(columns: dict, rows: int) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(rows, f.type) for f in _FOUND], schema=_FOUND)
 
-def _neighbours(near: int, far: int, least: int):
-    """Candidates ``near`` to ``far`` places apart in each tree, from rows in the order of the trees.
 
-    Rows with ``b`` are candidates. Rows with ``node`` are those near the ends of a partition whose
-    region may go on in the next one. A row without either says that a region has more.
+def _next_to(rows: pa.RecordBatch, begins: np.ndarray, old: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the rows from ``old`` on with the one before it in its region."""
+    last = np.arange(old, len(rows))
+    last = last[begins[last] < last]
+    return last - 1, last
+
+
+def _linked_before(rows: pa.RecordBatch, begins: np.ndarray, old: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the rows from ``old`` on with one row of every other group in its region that it is linked with."""
+    sets = rows.column("shingles")
+    codes, offsets = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1], sets.offsets.to_numpy() - sets.offsets[0].as_py()
+    root, sizes, own = rows.column("root").to_numpy().copy(), np.diff(offsets), np.zeros(len(codes) + 1, np.int64)
+    found = []
+    for row in range(old, len(rows)):
+        begin = begins[row]
+        other = np.flatnonzero(root[begin:row] != root[row])
+        if not len(other):
+            continue
+        own[codes[offsets[row]:offsets[row + 1]]] = 1
+        both = np.add.reduceat(own[codes[offsets[begin]:offsets[row]]], offsets[begin:row] - offsets[begin])[other]
+        own[codes[offsets[row]:offsets[row + 1]]] = 0
+        other = other[100 * both >= least * (sizes[begin:row][other] + sizes[row] - both)] + begin
+        groups, first = np.unique(root[other], return_index=True)
+        found += [(i, row) for i in other[first]]
+        root[np.isin(root, groups)] = root[row]
+    return tuple(np.array(found, np.int64).reshape(-1, 2).T)
+
+
+def _along(compare, window: int, least: int):
+    """Runs ``compare`` over rows in the order of the trees, holding ``window`` rows of the region that goes on.
+
+    Rows with ``b`` are what it finds. Rows with ``node`` are those near the ends of a partition, whose
+    region may go on in the next one. A row without either says that a region was larger than the window.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, head, region = None, 0, None
+        held, head = None, 0
         for batch in batches:
             if not len(batch):
                 continue
             old = 0 if held is None else len(held)
             rows = batch if held is None else pa.concat_batches([held, batch])
-            tree, signature, node, root, n = (rows.column(i).to_numpy() for i in range(5))
-            prefix = signature >> (8 * (_LEVELS - DEPTH))
-            region = region or (tree[0], prefix[0])
-            if head < far + 1:
-                first = np.arange(old, min(len(rows), old + far + 1 - head))
-                yield _out(rows.take(pa.array(first[(tree[first] == region[0]) & (prefix[first] == region[1])])))
-                head += len(batch)
-            everywhere = rows.column("all").flatten().to_numpy().reshape(len(rows), -1)
-            for step in range(near, min(far + 1, len(rows) - 1) + 1):
-                first = np.arange(max(0, old - step), len(rows) - step)
-                last = first + step
-                first = first[(prefix[first] == prefix[last]) & (tree[first] == tree[last])]
-                if not len(first):
-                    break
-                last = first + step
-                smaller, larger = np.minimum(n[first], n[last]), np.maximum(n[first], n[last])
-                first = first[(root[first] != root[last]) & (100 * smaller >= least * larger)]
-                if len(first) and everywhere.shape[1]:
-                    first = first[_alike(everywhere[first], everywhere[first + step], least)]
-                if step > far:
-                    if len(first):
-                        yield _out({}, 1)
-                elif len(first):
-                    a, b = node[first], node[first + step]
-                    yield _out({"a": np.minimum(a, b), "b": np.maximum(a, b), "tree": tree[first]}, len(first))
-            held = rows.slice(max(0, len(rows) - far - 1))
-            last = (tree[-1], prefix[-1])
+            tree, prefix = rows.column("tree").to_numpy(), rows.column("signature").to_numpy() >> (8 * (_LEVELS - DEPTH))
+            new = np.append(True, (tree[1:] != tree[:-1]) | (prefix[1:] != prefix[:-1]))
+            begins = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
+            if head is not None:  # the region that the partition starts in
+                first = rows.slice(old, min(int((begins[old:] == begins[0]).sum()), window - head))
+                yield _out(dict(zip(first.schema.names, first.columns)), len(first))
+                head = head + len(first) if len(first) == len(batch) else None
+            first, last = compare(rows, begins, old, least)
+            if len(first):
+                a, b = (rows.column("node").to_numpy()[i] for i in (first, last))
+                yield _out({"a": np.minimum(a, b), "b": np.maximum(a, b), "tree": tree[last]}, len(first))
+            keep = max(int(begins[-1]), len(rows) - window)
+            if keep > begins[-1]:
+                yield _out({}, 1)
+            held = rows.slice(keep)
         if held is not None:
-            same = (held.column("tree").to_numpy() == last[0]) & (held.column("signature").to_numpy() >> (8 * (_LEVELS - DEPTH)) == last[1])
-            yield _out(held.filter(pa.array(same)))
+            yield _out(dict(zip(held.schema.names, held.columns)), len(held))
     return work
 
 
-_FOREST = {"tree": pa.int32(), "signature": pa.int64(), "node": pa.int64(), "root": pa.int64(), "n": pa.int32(), "all": pa.list_(pa.int64())}
-_FOUND = pa.schema(_FOREST | {"a": pa.int64(), "b": pa.int64()})
-
+def _region() -> Column:
+    return F.shiftright("signature", 8 * (_LEVELS - DEPTH))
 
-def _out(columns: dict | pa.RecordBatch, rows: int = 0) -> pa.RecordBatch:
-    if isinstance(columns, pa.RecordBatch):
-        columns, rows = dict(zip(columns.schema.names, columns.columns)), len(columns)
-    return pa.record_batch([pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(rows, f.type) for f in _FOUND], schema=_FOUND)
 
-
-def _candidates(forest: DataFrame, near: int, far: int, least: int) -> DataFrame:
-    """``(a, b, tree)`` of rows up to ``far`` places apart; a row of nulls where a region has more.
-
-    ``all`` has the signatures of all trees, or nothing where the neighbours are so few that all are candidates.
-    """
+def _search(forest: DataFrame, compare, window: int, least: int) -> DataFrame:
+    """``(a, b, tree)`` that ``compare`` finds in all trees; a row of nulls where a region is larger than ``window``."""
     order = ["tree", "signature", "node"]
-    kind = "tree int, signature long, node long, root long, n int, all array<long>, a long, b long"
+    kind = "tree int, signature long, node long, root long, shingles array<long>, a long, b long"
     parts = int(forest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forest = forest.select(*_FOREST)
-    found = tables.stored(forest.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_neighbours(near, far, least), kind))
+    forest, work = forest.select(*_FOREST), _along(compare, window, least)
+    found = tables.stored(forest.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(work, kind))
     borders = found.where("node is not null").select(forest.columns).dropDuplicates(["tree", "node"])
-    region = F.shiftright("signature", 8 * (_LEVELS - DEPTH))
-    across = borders.repartition(parts, "tree", region).sortWithinPartitions(*order).mapInArrow(_neighbours(near, far, least), kind)
+    across = borders.repartition(parts, "tree", _region()).sortWithinPartitions(*order).mapInArrow(work, kind)
     return tables.stored(found.unionByName(across).where("node is null").select("a", "b", "tree"))
 
 
@@ -189,10 +192,11 @@ def near_duplicates(docs: DataFrame, least: int = LEAST, shingle: int = SHINGLE)
     sets = rows.where("n > 0").groupBy(marks).agg(
         F.min("doc_id").alias("smallest"), F.min(F.struct("doc_id", "version")).alias("shown"), F.first("signatures").alias("signatures"))
     nodes = tables.stored(sets.withColumn("node", F.monotonically_increasing_id()))
-    forest = nodes.select("n", "node", F.col("node").alias("root"), F.col("signatures").alias("all"), F.posexplode("signatures").alias("tree", "signature"))
-    pairs = _candidates(forest.withColumn("all", F.expr("cast(array() as array<long>)")), 1, 1, least)
+    forest = nodes.select("node", F.posexplode("signatures").alias("tree", "signature"))
+    alone = forest.select("*", F.col("node").alias("root"), F.expr("cast(null as array<long>)").alias("shingles"))
+    pairs = _search(alone, _next_to, 1, least).where("a is not null")
     # Whoever has no neighbour with a common prefix has no candidate at all.
-    asked = tables.stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct())
+    asked = tables.stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     wanted = nodes.join(asked, "node").select("node", F.col("shown.doc_id").alias("of_doc"), F.col("shown.version").alias("of_version"))
 
     def work(texts: pa.Array) -> pa.Array:
@@ -203,17 +207,22 @@ def near_duplicates(docs: DataFrame, least: int = LEAST, shingle: int = SHINGLE)
     shown = tables.stored(texts.select("node", tables.text_function(work, "array<long>")(F.col("text")).alias("shingles")).dropDuplicates(["node"]))
     # Two trees connect most of every large group, so that the others add few comparisons.
     links = tables.stored(_confirmed(pairs.where("tree < 2"), shown, least))
-    roots, near, far = components(links), 1, 1
-    while True:
-        more = tables.stored(_confirmed(_apart(pairs.where("a is not null"), roots), shown, least))
+    more = tables.stored(_confirmed(_apart(pairs, components(links)), shown, least))
+    links, window, larger = links.unionByName(more), _WINDOW, True
+    roots = components(links)
+    while larger:
+        known = forest.join(shown, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        mixed = tables.stored(known.groupBy("tree", _region().alias("region")).agg(F.count("*").alias("n"), F.min("root").alias("a"), F.max("root").alias("b"))
+                              .where("n > 2 and a <> b").select(F.col("tree").alias("in_tree"), "region"))
+        if mixed.isEmpty():
+            break
+        crowded = known.join(mixed, (known["tree"] == mixed["in_tree"]) & (_region() == mixed["region"]), "left_semi")
+        found = _search(crowded, _linked_before, window, least)
+        larger, more = not found.where("a is null").isEmpty(), found.where("a is not null").select("a", "b")
         if not more.isEmpty():
             links = links.unionByName(more)
             roots = components(links)
-        if pairs.where("a is null").isEmpty():
-            break
-        near, far = far + 1, far * _WIDER
-        known = forest.drop("root").join(asked, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        pairs = _candidates(known, near, far, least)
+        window *= 16
     found = nodes.join(roots, "node", "left").select(*marks, "smallest", F.coalesce("root", "node").alias("root"))
     ids = found.groupBy("root").agg(F.min("smallest").alias("component_id"))
     return rows.join(found.join(ids, "root").select(*marks, "component_id"), marks, "left").select(

@@ -54,8 +54,8 @@ def test_near_duplicates(spark, odd_docs, no_docs):
 
 
 def test_crowded_regions_are_searched_to_their_ends(spark, monkeypatch):
-    """With steps of three places, neighbours that are far apart in every tree are found in later rounds."""
-    monkeypatch.setattr(similar_texts, "_WIDER", 3)
+    """With two texts held at once, those that are far apart in every tree are found in later rounds."""
+    monkeypatch.setattr(similar_texts, "_WINDOW", 2)
     docs = docs_of(spark, [edited(prose(5, 120), i, 1 + i % 9) for i in range(90)])
     assert Counter(map(tuple, similar_texts.near_duplicates(docs).collect())) == plain_duplicates(docs.collect())
 
