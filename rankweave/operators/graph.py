@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import release, save_table, static_plans
+from ..session import release, save_table, scratch_tables, static_plans
 from .skew import hub_ids, only_keys, split_by_keys
 
 
@@ -226,8 +226,16 @@ def edge_occurrences(edges: DataFrame, pruned: Pruned) -> DataFrame:
 
 def prune_dangling(edges: DataFrame, max_rounds: int | None = 10) -> DataFrame:
     """Edges left after ``max_rounds`` dead-end pruning rounds (``None``: until stable),
-    one row per occurrence."""
-    return edge_occurrences(edges, prune_links(prepare_links(edges), max_rounds))
+    one row per occurrence.
+
+    The original edges are filtered by the sources that survive; of all tables saved
+    on the way, only that set stays.
+    """
+    with scratch_tables() as made:
+        pruned = prune_links(prepare_links(edges), max_rounds)
+        if pruned.keep_targets is not None:
+            made.keep(pruned.keep_targets)
+        return edge_occurrences(edges, pruned)
 
 
 def build_graph(pairs: DataFrame) -> DataFrame:

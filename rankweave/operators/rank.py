@@ -35,7 +35,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import release, save_table, static_plans
+from ..session import release, save_table, scratch_tables, static_plans
 from .skew import hub_ids, only_keys, split_by_keys
 
 
@@ -60,14 +60,15 @@ class RankGraph:
 
 
 def rank_graph(pairs: DataFrame, nodes: DataFrame | None = None,
-               hot_src: DataFrame | None | str = "find") -> RankGraph:
+               hot_src: DataFrame | None | str = "find", shares: bool = True) -> RankGraph:
     """Lay out weighted edges ``(src, dst, n)`` for rank updates.
 
     Nodes are the endpoints of the edges unless ``nodes`` (column ``node``,
     plus any per-node columns an update needs) is given, in which case it
     must contain every endpoint. ``hot_src`` are
     hub sources found earlier (for instance on the unpruned edges); by
-    default they are looked up here.
+    default they are looked up here. With ``shares=False`` a node does not divide what it
+    sends among its links, but sends it along each of them.
     """
     # Saved once, because the nodes, the degrees and the links are all made from it.
     pairs = own = save_table(pairs.select("src", "dst", "n"), "pairs", observe={"pairs": F.count(F.lit(1)), "edges": F.sum("n")})
@@ -79,7 +80,7 @@ def rank_graph(pairs: DataFrame, nodes: DataFrame | None = None,
     nodes = save_table(nodes, "nodes", bucket_by="node", repartition=True, cache=True)
     outdeg = pairs.groupBy("src").agg(F.sum("n").alias("_deg"))
     hot_rows, cold_rows = split_by_keys(pairs, "src", hot_src)
-    weight = (F.col("n") / F.col("_deg")).alias("w")
+    weight = (F.col("n") / F.col("_deg") if shares else F.col("n").cast("double")).alias("w")
     cold = save_table(cold_rows.join(outdeg, "src").select("src", "dst", weight), "by_source",
                       bucket_by="src", repartition=True, cache=True)
     hot = None
@@ -110,15 +111,19 @@ def rank_step(graph: RankGraph, ranks: DataFrame, damping: float) -> DataFrame:
 
 
 def rank_updates(graph: RankGraph, ranks: DataFrame, damping: float,
-                 iterations: int | None) -> Iterator[DataFrame]:
+                 iterations: int | None, folder: str | None = None) -> Iterator[DataFrame]:
     """Yield the saved ranks after each update, ``iterations`` times
-    (forever when ``iterations`` is None; the caller stops)."""
+    (forever when ``iterations`` is None; the caller stops).
+
+    With ``folder`` the ranks after update i are written to ``folder/iteration=i`` and stay there.
+    """
     check_params(0 if iterations is None else iterations, damping)
     i = 0
     spark = graph.nodes.sparkSession
     while iterations is None or i < iterations:
         with static_plans(spark):
-            ranks = save_table(rank_step(graph, ranks, damping), "ranks", bucket_by="node")
+            ranks = save_table(rank_step(graph, ranks, damping), "ranks", bucket_by="node",
+                               path=folder and f"{folder}/iteration={i + 1}")
         i += 1
         yield ranks
 
@@ -165,6 +170,20 @@ def rank_history(graph: RankGraph, iterations: int, damping: float, start: DataF
     return out
 
 
+def write_history(graph: RankGraph, folder: str, iterations: int, damping: float) -> DataFrame:
+    """Keep the ranks of every iteration from 0 on in ``folder``, each written once.
+
+    Returns the folder as ``iteration, node, rank``.
+    """
+    with scratch_tables():
+        first = save_table(graph.initial_ranks(), "ranks", bucket_by="node", path=f"{folder}/iteration=0")
+        for _ in rank_updates(graph, first, damping, iterations, folder):
+            pass
+    kind = first.schema["node"].dataType.simpleString()
+    return graph.nodes.sparkSession.read.schema(f"node {kind}, rank double, iteration int").parquet(folder).select(
+        "iteration", "node", "rank")
+
+
 def max_change(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row: ``max_change, total_change`` of absolute rank differences per node."""
     diff = F.abs(F.col("n.rank") - F.col("o.rank"))
@@ -190,7 +209,7 @@ def until_converged(graph: RankGraph, damping: float, tolerance: float,
 
 def rank_edges(edges: DataFrame, *, iterations: int, damping: float, max_rounds: int | None = 10) -> DataFrame:
     """The whole ranking: prune ``max_rounds`` rounds (None: until stable), lay the
-    graph out, apply ``iterations`` updates; returns ``node, rank``.
+    graph out, apply ``iterations`` updates; returns ``node, rank``, the only table that stays.
 
     Usable with ``DataFrame.transform``:
     ``edges.transform(lambda e: rank_edges(e, iterations=10, damping=0.15))``.
@@ -198,9 +217,10 @@ def rank_edges(edges: DataFrame, *, iterations: int, damping: float, max_rounds:
     from . import graph as G
 
     check_params(iterations, damping)
-    links = G.prepare_links(edges)
-    pruned = G.prune_links(links, max_rounds)
-    return pagerank(rank_graph(pruned.pairs, hot_src=links.hot_src), iterations, damping)
+    with scratch_tables() as made:
+        links = G.prepare_links(edges)
+        pruned = G.prune_links(links, max_rounds)
+        return made.keep(pagerank(rank_graph(pruned.pairs, hot_src=links.hot_src), iterations, damping))
 
 
 def settled_after(graph: RankGraph, damping: float, tolerance: float) -> DataFrame:

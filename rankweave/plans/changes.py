@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_action
+from ..operators import graph as G
 from ..operators import rank as R
-from .crawl import ITERATIONS, DEFAULT_DAMPING, crawl_edges, crawl_ranks, ranked_crawl
-from .output import new_version, write_result
+from ..operators.refresh import refreshed_ranks, settled_ranks
+from ..session import save_table, scratch_tables
+from .crawl import DEFAULT_DAMPING, ITERATIONS, PRUNING_ROUNDS, crawl_edges, crawl_ranks, ranked_crawl
+from .output import new_version, newest_version, write_result
 
 VALID_ACTIONS = ("add", "remove")
 
@@ -128,3 +131,33 @@ def rank_change_after_changes(spark: SparkSession, tables: str) -> DataFrame:
     new = crawl_ranks(changed_links(spark, tables)).withColumnRenamed("rank", "new_rank")
     return old.join(new, "node", "full").select(
         "node", "old_rank", "new_rank", (F.col("new_rank") - F.col("old_rank")).alias("delta"))
+
+
+def refresh_saved_ranks(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Settled ranks after all changes, brought up to date from the settled ranks of the crawl before them.
+
+    Every run saves its ranks with the links that they belong to, under ``ranks`` and ``links`` of a new
+    version in ``out_dir``. The next run starts from the newest version there, so changes may come all at
+    once or in several runs; only the first run ranks the whole crawl.
+    """
+    saved = out_dir and newest_version(spark, out_dir, "ranks")
+    with scratch_tables():
+        if not saved:
+            saved = new_version(spark, out_dir, "refresh")
+            _save_settled(saved, _pruned(base_pairs(spark, tables)))
+        pairs = spark.read.parquet(f"{saved}/links")
+        new = _pruned(changed_links(spark, tables))
+        ranks = refreshed_ranks(spark.read.parquet(f"{saved}/ranks"), pairs, new, DEFAULT_DAMPING)
+        path = new_version(spark, out_dir, "refresh")
+        write_result(new, f"{path}/links")
+        write_result(ranks, f"{path}/ranks")
+    return spark.read.parquet(f"{path}/ranks")
+
+
+def _pruned(edges: DataFrame) -> DataFrame:
+    return save_table(G.prune_links(G.prepare_links(edges), PRUNING_ROUNDS).pairs, "pruned")
+
+
+def _save_settled(path: str, pairs: DataFrame) -> None:
+    write_result(pairs, f"{path}/links")
+    write_result(settled_ranks(pairs, DEFAULT_DAMPING), f"{path}/ranks")

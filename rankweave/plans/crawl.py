@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import graph as G
 from ..operators import rank as R
 from ..operators.order import tied_positions, top_k, top_k_per_group, with_position
-from ..session import cut, fresh_dir
+from ..session import cut, fresh_dir, scratch_tables
 from .output import committed, input_mark, new_version, write_result
 from ..sources import text as T
 
@@ -54,7 +54,7 @@ def ranked_crawl(edges: DataFrame, max_rounds: int | None = PRUNING_ROUNDS) -> R
 def crawl_ranks(edges: DataFrame, damping: float = DEFAULT_DAMPING, iterations: int = ITERATIONS,
                 max_rounds: int | None = PRUNING_ROUNDS) -> DataFrame:
     """``node, rank`` of the pruned graph of ``edges``."""
-    return R.pagerank(ranked_crawl(edges, max_rounds).graph, iterations, damping)
+    return R.rank_edges(edges, iterations=iterations, damping=damping, max_rounds=max_rounds)
 
 
 # ---------------------------------------------------------------- graph preparation
@@ -171,11 +171,9 @@ def rank_edges_until_stable(spark: SparkSession, tables: str) -> DataFrame:
 
 def rank_history(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Every node's rank at iterations 0 to 10, also written as a table partitioned by iteration."""
-    rc = ranked_crawl(crawl_edges(spark, tables))
-    history = R.rank_history(rc.graph, ITERATIONS, DEFAULT_DAMPING)
     path = new_version(spark, out_dir, "rank-history")
-    history.write.mode("error").partitionBy("iteration").parquet(path)
-    return spark.read.parquet(path).select(F.col("iteration").cast("int"), "node", "rank")
+    with scratch_tables():
+        return R.write_history(ranked_crawl(crawl_edges(spark, tables)).graph, path, ITERATIONS, DEFAULT_DAMPING)
 
 
 def rank_mass_check(spark: SparkSession, tables: str) -> DataFrame:

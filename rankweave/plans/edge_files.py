@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.text import STATE_UNSAFE_PATTERN
 from ..operators import graph as G
 from ..operators import rank as R
+from ..session import scratch_tables
 from ..sources import text as T
 from .crawl import ITERATIONS, PRUNING_ROUNDS, DEFAULT_DAMPING
 from .output import new_version, write_result
@@ -105,11 +106,11 @@ def build_state_files(spark: SparkSession, tables: str, out_dir: str | None = No
 
 def _rank_to_folder(edges: DataFrame, root: str) -> None:
     """Prune ten rounds, rank ten times, and write ``pruned``, ``history`` and ``ranking`` under ``root``."""
-    pruned = G.prune_links(G.prepare_links(edges), PRUNING_ROUNDS)
-    G.edge_occurrences(edges, pruned).select(
-        F.concat_ws("\t", "src", "dst").alias("value")).write.mode("error").text(f"{root}/pruned")
-    graph = R.rank_graph(pruned.pairs, hot_src=pruned.links.hot_src)
-    write_result(R.rank_history(graph, ITERATIONS, DEFAULT_DAMPING), f"{root}/history", partition_by=("iteration",))
+    with scratch_tables():
+        pruned = G.prune_links(G.prepare_links(edges), PRUNING_ROUNDS)
+        G.edge_occurrences(edges, pruned).select(
+            F.concat_ws("\t", "src", "dst").alias("value")).write.mode("error").text(f"{root}/pruned")
+        R.write_history(R.rank_graph(pruned.pairs, hot_src=pruned.links.hot_src), f"{root}/history", ITERATIONS, DEFAULT_DAMPING)
     T.write_ranking(_last_ranks(edges.sparkSession, root), f"{root}/ranking")
 
 

@@ -8,6 +8,7 @@ that folder must be on storage every executor can reach.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark import StorageLevel
@@ -79,15 +80,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-# Tables written by save_table in this process: name -> folder. Only these are ever removed.
-_OWN_TABLES: dict[str, str] = {}
+# Tables written by save_table in this process: name -> (folder, table). Only these are ever removed.
+_OWN_TABLES: dict[str, tuple[str | None, DataFrame]] = {}
+_SCOPES = threading.local()
 
 _BUCKETABLE = {"bigint", "int", "smallint", "tinyint", "string", "date", "timestamp", "boolean",
                "double", "float"}
 
 
 def save_table(df: DataFrame, name: str, bucket_by: str | tuple[str, ...] | None = None,
-               repartition: bool = False, observe: dict | None = None, cache: bool = False) -> DataFrame:
+               repartition: bool = False, observe: dict | None = None, cache: bool = False,
+               path: str | None = None) -> DataFrame:
     """Write ``df`` as a parquet table in the shared folder and return the table.
 
     With ``bucket_by`` the table is bucketed into ``spark.sql.shuffle.partitions``
@@ -99,10 +102,11 @@ def save_table(df: DataFrame, name: str, bucket_by: str | tuple[str, ...] | None
     are returned in ``table.observed`` without another pass. ``cache`` keeps
     the table in executor memory (spilling to disk), sorted within its buckets
     so that merge joins need not sort it again, for tables read many times; lost blocks are re-read from the written files, not recomputed.
+    With ``path`` the files go to that new folder and stay there when the table is released.
     """
     spark = df.sparkSession
     n_parts = shuffle_partitions(spark)
-    path = fresh_dir(spark, name)
+    own, path = path is None, path or fresh_dir(spark, name)
     table = f"rankweave_{name}_{uuid.uuid4().hex[:12]}"
     keys = (bucket_by,) if isinstance(bucket_by, str) else bucket_by or ()
     if any(df.schema[k].dataType.simpleString() not in _BUCKETABLE for k in keys):
@@ -117,12 +121,14 @@ def save_table(df: DataFrame, name: str, bucket_by: str | tuple[str, ...] | None
     if keys:
         writer = writer.bucketBy(n_parts, *keys)
     writer.saveAsTable(table)
-    _OWN_TABLES[table] = path
     out = spark.table(table)
     if cache:
         out = (out.sortWithinPartitions(*keys) if keys else out).persist(StorageLevel.MEMORY_AND_DISK)
     out.observed = obs.get if obs is not None else {}
     out.saved_table = table
+    _OWN_TABLES[table] = (path if own else None, out)
+    for scope in getattr(_SCOPES, "open", ()):
+        scope.made.append(table)
     return out
 
 
@@ -131,17 +137,47 @@ def release(df: DataFrame | None) -> None:
 
     Anything else (a table passed in by a caller, a source table) is left alone.
     """
-    name = getattr(df, "saved_table", None) if df is not None else None
-    path = _OWN_TABLES.pop(name, None) if name else None
-    if path is None:
+    if df is not None:
+        _release(getattr(df, "saved_table", None))
+
+
+def _release(name: str | None) -> None:
+    path, table = _OWN_TABLES.pop(name, (None, None))
+    if table is None:
         return
-    spark = df.sparkSession
-    if df.is_cached:
-        df.unpersist()
+    spark = table.sparkSession
+    if table.is_cached:
+        table.unpersist()
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    if path is not None:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+class scratch_tables:
+    """Context manager that releases every table saved inside it, but for those passed to ``keep``.
+
+    Only tables of the thread that opened it count, so jobs that run side by side don't touch each other's.
+    """
+
+    def __enter__(self):
+        self.made, self.kept = [], set()
+        _SCOPES.open = [*getattr(_SCOPES, "open", ()), self]
+        return self
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` as a saved table that outlives the scope; it is written now unless it is one already."""
+        if getattr(df, "saved_table", None) not in _OWN_TABLES:
+            df = save_table(df, "result")
+        self.kept.add(df.saved_table)
+        return df
+
+    def __exit__(self, *exc):
+        _SCOPES.open = [scope for scope in _SCOPES.open if scope is not self]
+        for name in self.made:
+            if name not in self.kept:
+                _release(name)
+        return False
 
 
 class static_plans:
