@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brute import prune, ranks
+from rankweave.operators import reach
 from rankweave.plans import changes, crawl, history, hosts, structure
 from rankweave.session import _OWN_TABLES
 
@@ -143,6 +144,58 @@ def test_harmonic_centrality(spark, data_dir):
     assert len(found) == len({n for e in edges for n in e}) and sum(off) <= 0.05 * len(off)
 
 
+def test_similar_pages(spark, tables):
+    linkers = defaultdict(set)
+    for u, v in edge_list(tables):
+        linkers[v].add(u)
+    by_linker, expected = defaultdict(list), {}
+    for v in sorted(v for v, s in linkers.items() if len(s) >= 3):
+        for w in {w for u in linkers[v] for w in by_linker[u]}:
+            share = len(linkers[v] & linkers[w]) / len(linkers[v] | linkers[w])
+            if share >= 0.5:
+                expected[w, v] = share
+        for u in linkers[v]:
+            by_linker[u].append(v)
+    found = structure.similar_pages(spark, tables).collect()
+    assert {(r["node_a"], r["node_b"]): r["similarity"] for r in found} == pytest.approx(expected) and len(found) == len(expected)
+
+
+def reach_of(start, ways):
+    seen, edge = set(start), set(start)
+    while edge:
+        edge = {w for v in edge for w in ways[v]} - seen
+        seen |= edge
+    return seen
+
+
+@pytest.mark.parametrize("case", ["sf0.001", "odd", "rings"])
+def test_strongly_connected_regions(spark, data_dir, case):
+    if case == "rings":  # made up: three rings, a way past the largest, and pages apart
+        edges = [(5, 6), (6, 7), (7, 5), (1, 2), (2, 1), (2, 5), (7, 8), (8, 9), (9, 8), (1, 20), (20, 9), (1, 21), (22, 9), (30, 31), (31, 30), (40, 40)]
+        found = reach.regions(spark.createDataFrame(edges, "src long, dst long")).collect()
+    else:
+        edges = edge_list(os.path.join(data_dir, case))
+        found = structure.strongly_connected_regions(spark, os.path.join(data_dir, case)).collect()
+    out, into, both = defaultdict(set), defaultdict(set), defaultdict(set)
+    for u, v in edges:
+        out[u].add(v), into[v].add(u), both[u].add(v), both[v].add(u)
+    left, groups = {n for e in edges for n in e}, []
+    for n in sorted(left):
+        if n in left:
+            groups.append((reach_of([n], out) & reach_of([n], into)) if out[n] and into[n] else {n})
+            left -= groups[-1]
+    core = max(groups, key=lambda g: (len(g), -min(g)))
+    after, before, joined = reach_of(core, out), reach_of(core, into), reach_of(core, both)
+    tubes = reach_of(before, out) & reach_of(after, into)
+    expected = {}
+    for group in groups:
+        for n in group:
+            region = ("core" if n in core else "in" if n in before else "out" if n in after else
+                      "tube" if n in tubes else "tendril" if n in joined else "apart")
+            expected[n] = (min(group), len(group), region)
+    assert {r["node"]: (r["component"], r["pages"], r["region"]) for r in found} == expected and len(found) == len(expected)
+
+
 def test_all_pages_get_a_rank_and_uncrawled_ones_a_turn(spark, tables, tmp_path):
     edges = edge_list(tables)
     kept = ranks(prune(edges, 10))
