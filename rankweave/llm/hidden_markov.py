@@ -1,10 +1,10 @@
 """Language-model scores from a hidden Markov model of words.
 
-The model walks through a few latent states and emits a symbol in each. Frequent words are
-symbols of their own; the others share the symbol of their ending, and a smoothed count tells them
-apart within it. Baum-Welch trains the states: every task adds up the expected transitions and
-emissions of its documents, and only those sums travel. A text's likelihood is the exact forward
-recursion over all its words, scaled at every step.
+The model walks through a few latent states and emits a word in each. While Baum-Welch trains the
+states, the most frequent words are symbols of their own and the others share the symbol of their
+ending: every task adds up the expected transitions and emissions of its documents, and only those
+sums travel. A last pass over the trained states then gives every listed word emissions of its own. A
+text's likelihood is the exact forward recursion over all its words, scaled at every step.
 
 Words are lower-cased in A-Z, and one end follows the last word of each text.
 """
@@ -27,9 +27,10 @@ from rankweave.llm import tables, words
 STATES = 8
 ROUNDS = 5
 PRIOR = 300
-OWN_SYMBOLS = 4096  # frequent words with a symbol of their own, at most
+WORD_PRIOR = 2  # times that every word is taken to have been seen in the states of its ending
+OWN_SYMBOLS = 4096  # frequent words with a symbol of their own while the states are trained, at most
 ENDINGS = 2048
-TABLE_WORDS = 500_000  # words whose counts every task holds, at most; the rest are looked up by a join
+TABLE_WORDS = 500_000  # listed words: every task holds their counts and emissions; the counts of others are joined
 _PIECE = 256
 _END = "\n"
 
@@ -72,31 +73,33 @@ class Lexicon(NamedTuple):
 
     words: np.ndarray
     counts: np.ndarray
-    symbols: np.ndarray  # -1: the word shares the symbol of its ending
+    symbols: np.ndarray  # of each listed word, then of each ending for all other words
+    endings: np.ndarray  # of each listed word, then each ending itself
     shared: np.ndarray  # log10 of what the smoothed counts of each ending add up to
     tokens: int
     distinct: int
 
     @property
     def size(self) -> int:
-        return ENDINGS + int(self.symbols.max(initial=-1)) + 1
+        return int(self.symbols.max()) + 1
 
 
 def lexicon(counts: DataFrame) -> Lexicon:
     """Collects at most ``TABLE_WORDS`` words and one total for each ending."""
-    known = counts.where(F.col("n") >= _most_frequent(counts, TABLE_WORDS)).select("word", "n").toArrow()
+    known = counts.where(F.col("n") >= _most_frequent(counts, TABLE_WORDS)).select("word", "ending", "n").toArrow()
     own = _most_frequent(counts, OWN_SYMBOLS)
     found, n = known.column("word").to_numpy().view(np.uint64), known.column("n").to_numpy()
     order = np.argsort(found)
-    found, n = found[order], n[order]
-    symbols = np.where(n >= own, np.cumsum(n >= own) - 1, -1)
+    found, n, endings = found[order], n[order], known.column("ending").to_numpy()[order]
+    symbols = np.where(n >= own, ENDINGS + np.cumsum(n >= own) - 1, endings)
     sums = np.full(ENDINGS, 0.5)
     total, distinct = 0, 0
     for row in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words"),
                                             F.sum(F.when(F.col("n") < own, F.col("n") + 0.5)).alias("shared")).collect():
         total, distinct = total + row["n"], distinct + row["words"]
         sums[row["ending"]] += row["shared"] or 0
-    return Lexicon(found, n, symbols, np.log10(sums), total, distinct)
+    every = np.arange(ENDINGS)
+    return Lexicon(found, n, np.append(symbols, every), np.append(endings, every), np.log10(sums), total, distinct)
 
 
 def _encoder(shared):
@@ -108,11 +111,10 @@ def _encoder(shared):
         hashed = words.hashes(distinct)
         at = np.minimum(np.searchsorted(known.words, hashed), max(len(known.words) - 1, 0))
         there = known.words[at] == hashed if len(known.words) else np.zeros(len(hashed), bool)
-        own = np.where(there, known.symbols[at], -1) if len(known.words) else np.full(len(hashed), -1)
         endings = np.fromiter(map(_ending, distinct), np.int64, len(distinct))
         counted = np.where(there, np.log10(np.where(there, known.counts[at], 1) + 0.5), 0) if len(known.words) else np.zeros(len(hashed))
-        within = np.where(own >= 0, -counted, -known.shared[endings])  # what to add to the counts' share
-        symbols = np.where(own >= 0, ENDINGS + own, endings)[codes].astype("<u2")
+        within = np.where(there, -counted, -known.shared[endings])  # what to add to the counts' share
+        symbols = np.where(there, at, len(known.words) + endings)[codes].astype("<u4")
         rare = np.flatnonzero(~there[codes])
         keys, times = np.unique(words.owners(offsets)[rare] * len(distinct) + codes[rare], return_counts=True)
         starts = np.searchsorted(keys, np.arange(len(texts) + 1) * len(distinct))
@@ -120,7 +122,7 @@ def _encoder(shared):
         known_tokens, counted, within = (np.add.reduceat(v[codes], offsets[:-1]) for v in (there.astype(np.int64), counted, within))
         return {"n_tokens": np.diff(offsets), "n_known": known_tokens, "counted": counted, "within": within,
                 "rare": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), listed).cast(kind),
-                "symbols": pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((offsets * 2).astype(np.int32)), pa.py_buffer(symbols)])}
+                "symbols": pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(symbols)])}
     return encode
 
 
@@ -131,8 +133,8 @@ class Model(NamedTuple):
 
 
 def _symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    sizes = pc.binary_length(column).to_numpy() // 2
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2"), sizes.astype(np.int64)
+    sizes = pc.binary_length(column).to_numpy() // 4
+    return np.frombuffer(b"".join(column.to_pylist()), "<u4"), sizes.astype(np.int64)
 
 
 def log_likelihood(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -152,7 +154,13 @@ def log_likelihood(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> np.n
 
 
 def expected(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> Model:
-    """Expected counts of starts, moves and emissions, by forward and backward passes.
+    """Expected counts of starts, moves and emissions."""
+    starts, moves, shares = state_shares(model, symbols, sizes)
+    return Model(starts, moves, np.stack([np.bincount(symbols, s, len(model.emits)) for s in shares.T], 1))
+
+
+def state_shares(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts and moves, and how likely each word is in each state, by forward and backward passes.
 
     Long texts are passed in pieces of 256 words, side by side; every word counts, only the state
     at which one piece ends is not handed to the next.
@@ -185,8 +193,7 @@ def expected(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> Model:
         if t:
             moves += forward[t - 1][:n].T @ ahead
             back = ahead @ model.moves.T
-    emits = np.stack([np.bincount(symbols, s, len(model.emits)) for s in shares.T], 1)
-    return Model(shares[begins[nth == 0]].sum(0), moves * model.moves, emits)
+    return shares[begins[nth == 0]].sum(0), moves * model.moves, shares
 
 
 def _first_model(size: int, states: int) -> Model:
@@ -196,9 +203,10 @@ def _first_model(size: int, states: int) -> Model:
     return Model(np.full(states, 1 / states), moves, emits / emits.sum(0))
 
 
-def train(coded: DataFrame, size: int, states: int = STATES, rounds: int = ROUNDS) -> Model:
+def train(coded: DataFrame, known: Lexicon, states: int = STATES, rounds: int = ROUNDS) -> Model:
     """Baum-Welch over all rows of ``coded (symbols)``; what comes back has a fixed size."""
-    model = _first_model(size, states)
+    size = known.size
+    model, symbol_of = _first_model(size, states), coded.sparkSession.sparkContext.broadcast(known.symbols)
     for _ in range(rounds):
         shared = coded.sparkSession.sparkContext.broadcast(model)
 
@@ -206,7 +214,8 @@ def train(coded: DataFrame, size: int, states: int = STATES, rounds: int = ROUND
             sums = None
             for batch in batches:
                 for start in range(0, len(batch), 1000):
-                    got = expected(shared.value, *_symbols(batch.column("symbols").slice(start, 1000)))
+                    listed, sizes = _symbols(batch.column("symbols").slice(start, 1000))
+                    got = expected(shared.value, symbol_of.value[listed], sizes)
                     got = np.concatenate([part.ravel() for part in got])
                     sums = got if sums is None else sums + got
             if sums is not None:
@@ -225,6 +234,50 @@ def train(coded: DataFrame, size: int, states: int = STATES, rounds: int = ROUND
     return model
 
 
+def word_model(coded: DataFrame, known: Lexicon, model: Model) -> Model:
+    """The trained ``model`` with emissions for each listed word, and for all others of each ending.
+
+    A word is spread over the states as it was found in them, and rare words mostly as their ending is.
+    The others' emissions are still to be multiplied by a word's share of the ending's counts.
+    """
+    states, size = len(model.start), len(known.symbols)
+    shared, symbol_of = (coded.sparkSession.sparkContext.broadcast(v) for v in (model, known.symbols))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, states))
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                listed, sizes = _symbols(batch.column("symbols").slice(start, 1000))
+                _, _, shares = state_shares(shared.value, symbol_of.value[listed], sizes)
+                found, codes = np.unique(listed, return_inverse=True)
+                sums[found] += np.stack([np.bincount(codes, s, len(found)) for s in shares.T], 1)
+        place = np.flatnonzero(sums.any(1))
+        if len(place):
+            yield pa.record_batch([pa.array(place), *map(pa.array, sums[place].T)], ["place", *(f"s{i}" for i in range(states))])
+
+    kind = "place long, " + ", ".join(f"s{i} double" for i in range(states))
+    rows = coded.select("symbols").mapInArrow(add_up, kind).groupBy("place").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(states)]).toArrow()
+    seen = np.zeros((size, states))
+    if len(rows):
+        seen[rows.column("place").to_numpy()] = np.stack([rows.column(f"s{i}").to_numpy() for i in range(states)], 1)
+    shares_ending = (known.symbols == known.endings)[:, None]  # all but words with a symbol of their own
+    n = len(known.words)
+
+    def by_ending(values: np.ndarray) -> np.ndarray:
+        """Sums over the rows of each ending, for every row of that ending."""
+        return np.stack([np.bincount(known.endings, v, ENDINGS) for v in np.where(shares_ending, values, 0).T], 1)[known.endings]
+
+    whole = by_ending(seen) + 1e-9
+    usual = whole / whole.sum(1, keepdims=True)
+    counts = np.append(known.counts + 0.5, np.zeros(ENDINGS))[:, None]
+    total = 10.0 ** known.shared[known.endings][:, None]
+    counts[n:] = np.maximum(total - by_ending(counts), 0.5)[n:]  # words that are not listed, and unseen ones
+    spread = counts * (seen + WORD_PRIOR * usual) / (seen.sum(1, keepdims=True) + WORD_PRIOR)
+    inside = spread / by_ending(spread)
+    inside[n:] *= (total / counts)[n:]
+    return Model(model.start, model.moves, model.emits[known.symbols] * np.where(shares_ending, inside, 1))
+
+
 def likelihoods(docs: DataFrame, held_out: str, states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
     """Scores all rows of ``docs (doc_id, text, held_out)`` with a model of those not held out.
 
@@ -240,7 +293,8 @@ def likelihoods(docs: DataFrame, held_out: str, states: int = STATES, rounds: in
     fields = "n_tokens long, n_known long, counted double, within double, rare array<struct<word:long,times:int>>, symbols binary"
     coded = tables.stored(docs.select("doc_id", held_out, tables.text_function(_encoder(shared), fields)(docs["text"]).alias("found"))
                           .select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out, "found.*"))
-    model = spark.sparkContext.broadcast(train(coded.where(f"not {held_out}"), known.size, states, rounds))
+    learned = coded.where(f"not {held_out}")
+    model = spark.sparkContext.broadcast(word_model(learned, known, train(learned, known, states, rounds)))
 
     def walk(column: pa.Array) -> pa.Array:
         return pa.array(log_likelihood(model.value, *_symbols(column)))
