@@ -149,9 +149,9 @@ def readable_ranking(spark: SparkSession, tables: str, out_dir: str | None = Non
     also written as rank<TAB>node lines per run."""
     g = _stop_runs(spark, tables).select("run_name", "node", "rank")
     placed = with_position(g, [F.col("run_name").asc(), F.col("rank").asc(), F.col("node").asc()], "_g")
-    # One row per run: broadcasting it keeps a few large runs from landing in a few tasks.
+    # One row per run, which Spark broadcasts as long as they are few.
     first = placed.groupBy("run_name").agg(F.min("_g").alias("_first"))
-    ranked = placed.join(F.broadcast(first), "run_name").select(
+    ranked = placed.join(first, "run_name").select(
         "run_name", "node", "rank", (F.col("_g") - F.col("_first") + 1).cast("int").alias("position"))
     path = new_version(spark, out_dir, "readable-ranking")
     text = ranked.orderBy("run_name", "position").select(
@@ -168,7 +168,7 @@ def resume_stopped_run(spark: SparkSession, tables: str, out_dir: str | None = N
     pairs, nodes = _run_graph(g)
     remaining = g.groupBy("run_name").agg((F.lit(ITERATIONS) - F.max("iteration")).alias("todo"))
     todo = [(r["run_name"], r["todo"]) for r in remaining.collect()]  # one row per run
-    nodes = nodes.join(F.broadcast(remaining.select(F.col("run_name").alias("_r"), "todo")),
+    nodes = nodes.join(remaining.select(F.col("run_name").alias("_r"), "todo"),
                        key_part(F.col("node"), 0, 2) == F.col("_r")).drop("_r")
     graph = R.rank_graph(pairs, nodes=nodes)
     ranks = graph.nodes.select("node", F.col("start").alias("rank"))
