@@ -308,3 +308,17 @@ def test_duplicate_addresses_on_odd_rows(spark, odd):
     assert expected
     got = {row["url_key"]: (row["node_ids"], row["first_node"]) for row in hosts.duplicate_pages_by_url(spark, odd).collect()}
     assert got == expected
+
+
+def test_ranking_table_of_the_whole_job(spark, small, tmp_path):
+    found = crawl.rank_link_table(spark, small, str(tmp_path)).collect()
+    assert {r["node"]: r["rank"] for r in found} == pytest.approx(crawl_ranks_py(small), abs=1e-9)
+
+
+def test_random_walks_come_near_the_ranks(spark, small):
+    expected = crawl_ranks_py(small)
+    found = {r["node"]: r[1] for r in walk.random_walk_rank(spark, small).select("node", "rank").collect()}
+    assert found.keys() == expected.keys()
+    assert sum(found.values()) == pytest.approx(sum(expected.values()), rel=0.05)
+    best = sorted(expected, key=expected.get, reverse=True)[:5]
+    assert all(found[n] == pytest.approx(expected[n], rel=0.25) for n in best)
