@@ -251,6 +251,7 @@ def word_model(coded: DataFrame, known: Lexicon, model: Model) -> Model:
                 _, _, shares = state_shares(shared.value, symbol_of.value[listed], sizes)
                 found, codes = np.unique(listed, return_inverse=True)
                 sums[found] += np.stack([np.bincount(codes, s, len(found)) for s in shares.T], 1)
+        sums = np.round(sums * 1024) / 1024  # most are then zero and take little room in the shuffle
         place = np.flatnonzero(sums.any(1))
         if len(place):
             yield pa.record_batch([pa.array(place), *map(pa.array, sums[place].T)], ["place", *(f"s{i}" for i in range(states))])
