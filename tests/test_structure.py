@@ -9,6 +9,7 @@ import pytest
 
 from brute import prune, ranks
 from rankweave.operators import reach
+from rankweave.operators.communities import communities
 from rankweave.plans import changes, crawl, history, hosts, structure
 from rankweave.session import _OWN_TABLES
 
@@ -196,6 +197,33 @@ def test_strongly_connected_regions(spark, data_dir, case):
     assert {r["node"]: (r["component"], r["pages"], r["region"]) for r in found} == expected and len(found) == len(expected)
 
 
+def test_communities(spark, tables):
+    near = neighbour_sets(edge_list(tables))
+    rows = structure.page_communities(spark, tables).collect()
+    of = {r["node"]: r["community"] for r in rows}
+    assert len(rows) == len(of) and set(of) == set(near)
+    groups = defaultdict(set)
+    for node, community in of.items():
+        groups[community].add(node)
+    assert all(community == min(group) for community, group in groups.items())
+    ends = sum(map(len, near.values()))
+    volume = {c: sum(len(near[n]) for n in group) for c, group in groups.items()}
+    between = Counter((of[u], of[v]) for u in near for v in near[u])
+    assert sum(between[c, c] / ends - (volume[c] / ends) ** 2 for c in groups) >= 0.25
+    assert all(2 * (n / ends - volume[a] * volume[b] / ends ** 2) <= 1e-9 for (a, b), n in between.items() if a != b)
+
+
+def test_communities_of_small_graphs(spark):
+    def found(edges):
+        return {r["node"]: r["community"] for r in communities(spark.createDataFrame(edges, "src long, dst long")).collect()}
+
+    squares = [(u, v) for first in (1, 5, 9) for u in range(first, first + 4) for v in range(first, first + 4) if u < v]
+    ring = [(4, 5), (8, 9), (12, 1), (1, 12), (4, 5), (20, 20), (30, None)]
+    assert found(squares + ring) == {n: 1 if n < 5 else 5 if n < 9 else 9 for n in range(1, 13)} | {20: 20}
+    assert found([(0, leaf) for leaf in range(1, 50)]) == dict.fromkeys(range(50), 0)
+    assert found([]) == {} and found([(7, 7)]) == {7: 7}
+
+
 def test_all_pages_get_a_rank_and_uncrawled_ones_a_turn(spark, tables, tmp_path):
     edges = edge_list(tables)
     kept = ranks(prune(edges, 10))
