@@ -14,6 +14,7 @@ lie side by side under one deep internal node. Its smallest document keeps the p
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -227,7 +228,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -
         listed = ranges.groupBy("doc_id", "version").agg(F.collect_list(F.struct(*fields)).alias("ranges"))
         return docs.join(listed, ["doc_id", "version"]).select("doc_id", "version", "text", "ranges")
 
-    level, texts, gone = 0, docs.where("doc_id is not null"), []
+    def together(found: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, found)
+
+    level, texts, copies, fitting = 0, docs.where("doc_id is not null"), [], []
     while True:
         runs = tables.stored(texts.mapInArrow(_stretches(length, level), f"{kind} stop long, core long, stretch long"))
         # Groups are written down before they are joined, so that Spark can split those with very many rows.
@@ -236,17 +240,17 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -
                                .where("least < most").select("core", (F.col("n") > crowd).alias("crowded")))
         same = same.join(shared, "core", "left").where("least < most or crowded is not null").drop("most")
         met = tables.stored(runs.join(same, ["core", "stretch"]).where("least < doc_id or crowded is not null"))
-        gone.append(met.where("least < doc_id").select("doc_id", "version", "start", last_word))
+        copies.append(met.where("least < doc_id").select("doc_id", "version", "start", last_word))
         first = met.where("least = doc_id")
-        groups = beside(first.where("not crowded"), "start", "stop", "core").mapInArrow(_cut(length), f"{kind} core long, words string")
-        gone.append(groups.repartition(parts, "core").sortWithinPartitions("core").mapInArrow(_subtrees(length), f"{kind} stop long"))
+        fitting.append(first.where("not crowded").select("doc_id", "version", "start", "stop", "core"))
         crowded = first.where("crowded")
         if _core_size(length, level) == length or crowded.isEmpty():
             break
         level, texts = level + 1, beside(crowded, "start", "stop")
-    ranges = gone[0]
-    for more in gone[1:]:
-        ranges = ranges.unionByName(more)
+    # Groups of all sizes of core go through the trees in one pass.
+    groups = beside(together(fitting), "start", "stop", "core").mapInArrow(_cut(length), f"{kind} core long, words string")
+    repeats = groups.repartition(parts, "core").sortWithinPartitions("core").mapInArrow(_subtrees(length), f"{kind} stop long")
+    ranges = together([*copies, repeats])
     ranges = ranges.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
     clean = F.arrow_udf(_without, "n_words long, n_removed long, kept string")
     return docs.join(ranges, ["doc_id", "version"], "left").select("doc_id", clean("text", "ranges").alias("found")).select("doc_id", "found.*")
