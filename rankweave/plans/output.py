@@ -8,6 +8,8 @@ main result last, and a version without that mark is one that a stop left half w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +45,16 @@ def new_version(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir}/version={max(_versions(spark, out_dir), default=0) + 1:06d}"
 
 
-def newest_version(spark: SparkSession, out_dir: str, result: str = "") -> str | None:
-    """The latest version in ``out_dir`` whose ``result`` folder was committed."""
+def complete_versions(spark: SparkSession, out_dir: str, result: str = "") -> Iterator[str]:
+    """The versions in ``out_dir`` whose ``result`` folder was committed, the latest first."""
     for n in reversed(_versions(spark, out_dir)):
         if committed(spark, f"{out_dir}/version={n:06d}/{result}".rstrip("/")):
-            return f"{out_dir}/version={n:06d}"
-    return None
+            yield f"{out_dir}/version={n:06d}"
+
+
+def newest_version(spark: SparkSession, out_dir: str, result: str = "") -> str | None:
+    """The latest version in ``out_dir`` whose ``result`` folder was committed."""
+    return next(complete_versions(spark, out_dir, result), None)
 
 
 def write_result(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:

@@ -7,10 +7,12 @@ per link, the running maximum of ``(changed_at, change_id, action)`` as
 streaming state. Taking a maximum is idempotent: a redelivered or late
 change can never flip a link twice, whatever order the batches come in.
 
-Every micro-batch writes a new version of the link table, and of the tables made
-from it, out of the newest complete version and the batch. A batch holds the
-decided state of its links, so one that is retried after a stop changes nothing
-twice.
+Every micro-batch adds a version to the link table. Most versions hold only the
+links that the batch changed, so a small batch writes little however large the
+table is; readers lay these changes over the newest whole table. Once they have
+grown to a share of it, a batch writes the table whole again. A batch holds
+the decided state of its links, so one that is retried after a stop changes
+nothing twice.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import clean_action
 from ..plans.crawl import crawl_ranks
-from ..plans.output import new_version, newest_version, write_result
+from ..plans.output import committed, complete_versions, new_version, newest_version, write_result
+
+MOST_PARTS = 50  # versions that a reader lays over one another, at most
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -64,53 +68,82 @@ def upserted(links: DataFrame, changes: DataFrame) -> DataFrame:
     return links.join(changes, ["src", "dst"], "left_anti").unionByName(changes.where("present").select("src", "dst"))
 
 
-def recounted(counts: DataFrame, links: DataFrame, changes: DataFrame) -> DataFrame:
-    """``counts (node, in_links)`` of the table ``links`` after ``changes``, from the changed links alone."""
+def in_degree_moves(links: DataFrame, changes: DataFrame) -> DataFrame:
+    """``node, in_links``: what ``changes`` add to the in-degrees of the table ``links``, from the changed links alone."""
     before = links.join(changes, ["src", "dst"], "left_semi").withColumn("was", F.lit(1))
     moves = changes.join(before, ["src", "dst"], "left").groupBy(F.col("dst").alias("node")).agg(
         F.sum(F.col("present").cast("long") - F.coalesce("was", F.lit(0))).alias("in_links"))
-    return counts.unionByName(moves).groupBy("node").agg(F.sum("in_links").alias("in_links")).where("in_links > 0")
+    return moves.where("in_links != 0")
+
+
+def _parts(spark: SparkSession, root: str) -> list[str]:
+    """The newest version with a whole link table, and all complete ones after it."""
+    found = []
+    for version in complete_versions(spark, root, "batch"):
+        found.insert(0, version)
+        if committed(spark, f"{version}/links"):
+            return found
+    raise ValueError(f"no link table under {root}; publish_initial starts one")
+
+
+def _changed(spark: SparkSession, versions: list[str]) -> DataFrame:
+    """``src, dst, present`` of the links that ``versions`` changed, by the latest change of each."""
+    changes = spark.read.parquet(*[f"{v}/changes" for v in versions])
+    last = changes.groupBy("src", "dst").agg(F.max("last").alias("last"))
+    return last.select("src", "dst", (F.col("last.action") == "add").alias("present"))
+
+
+def _links(spark: SparkSession, parts: list[str]) -> DataFrame:
+    whole = spark.read.parquet(f"{parts[0]}/links")
+    return upserted(whole, _changed(spark, parts[1:])) if parts[1:] else whole
 
 
 class LinkTableSink:
     """``foreachBatch`` target that keeps the link table under ``root`` current.
 
-    Each version holds ``links``, the batch's ``changes``, and, if asked for, ``in_degree`` and
-    ``ranking``. ``batch`` is written last and marks a version as complete. Old versions stay for
-    those who still read them; all but the newest complete one may be deleted.
+    Each version holds the batch's ``changes`` and, if asked for, what they add to the ``in_degree``
+    of each page, and the ``ranking``. Once the changes since the last whole table come to
+    ``merge_at`` times its links, a version holds ``links`` and ``in_degree`` whole as well.
+    ``batch`` is written last and marks a version as complete. Versions before the newest complete
+    one with ``links`` are only there for those who still read them, and may be deleted.
     """
 
-    def __init__(self, root: str, in_degree: bool = False, rerank: bool = False):
+    def __init__(self, root: str, in_degree: bool = False, rerank: bool = False, merge_at: float = 0.25):
         self.root = root
         self.in_degree = in_degree
         self.rerank = rerank
+        self.merge_at = merge_at
 
     def publish_initial(self, base: DataFrame) -> None:
         """Start the table from the distinct links ``base``, unless it was started before."""
         if newest_version(base.sparkSession, self.root, "batch") is None:
-            self._publish(new_version(base.sparkSession, self.root, "links"), base.select("src", "dst"), in_degrees, -1)
+            self._publish(new_version(base.sparkSession, self.root, "links"), base.select("src", "dst"), None, -1)
 
-    def _publish(self, version: str, links: DataFrame, counts, batch_id: int) -> None:
+    def _publish(self, version: str, links: DataFrame, moves: DataFrame | None, batch_id: int) -> None:
+        """Write what is made from ``links``; without ``moves`` of the in-degrees, the links as well."""
         spark = links.sparkSession
-        write_result(links, f"{version}/links")
-        links = spark.read.schema(links.schema).parquet(f"{version}/links")
+        if moves is None:
+            write_result(links, f"{version}/links")
+            links = spark.read.schema(links.schema).parquet(f"{version}/links")
         if self.in_degree:
-            write_result(counts(links), f"{version}/in_degree")
+            write_result(in_degrees(links) if moves is None else moves, f"{version}/in_degree")
         if self.rerank:
             write_result(crawl_ranks(links), f"{version}/ranking")
         write_result(spark.range(1).select(F.lit(batch_id).alias("batch_id")), f"{version}/batch")
 
+    def _due(self, spark: SparkSession, parts: list[str]) -> bool:
+        """Whether the changes laid over the whole table have become many."""
+        changes = spark.read.parquet(*[f"{v}/changes" for v in parts[1:]]).count()
+        return len(parts) > MOST_PARTS or changes > self.merge_at * spark.read.parquet(f"{parts[0]}/links").count()
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        old = newest_version(spark, self.root, "batch")
-        if old is None:
-            raise ValueError(f"no link table under {self.root}; publish_initial starts one")
+        old = _parts(spark, self.root)
         version = new_version(spark, self.root, "links")
-        write_result(batch.select("src", "dst", (F.col("last.action") == "add").alias("present")), f"{version}/changes")
-        changes = spark.read.parquet(f"{version}/changes")
-        links = spark.read.parquet(f"{old}/links")
-        self._publish(version, upserted(links, changes),
-                      lambda _: recounted(spark.read.parquet(f"{old}/in_degree"), links, changes), batch_id)
+        write_result(batch.select("src", "dst", "last"), f"{version}/changes")
+        parts = [*old, version]
+        moves = None if self._due(spark, parts) else in_degree_moves(_links(spark, old), _changed(spark, [version]))
+        self._publish(version, _links(spark, parts), moves, batch_id)
 
 
 def start_link_table(stream: DataFrame, sink: LinkTableSink, checkpoint: str,
@@ -123,10 +156,13 @@ def start_link_table(stream: DataFrame, sink: LinkTableSink, checkpoint: str,
 
 def newest_table(spark: SparkSession, root: str, name: str = "links") -> DataFrame:
     """``links``, ``in_degree`` or ``ranking`` as of the last complete batch."""
-    version = newest_version(spark, root, "batch")
-    if version is None:
-        raise ValueError(f"no link table under {root}")
-    return spark.read.parquet(f"{version}/{name}")
+    parts = _parts(spark, root)
+    if name == "links":
+        return _links(spark, parts)
+    if name == "in_degree":
+        counts = spark.read.parquet(*[f"{v}/in_degree" for v in parts])
+        return counts.groupBy("node").agg(F.sum("in_links").alias("in_links")).where("in_links > 0")
+    return spark.read.parquet(f"{parts[-1]}/{name}")
 
 
 def hourly_counts(stream: DataFrame) -> DataFrame:

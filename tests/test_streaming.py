@@ -57,8 +57,9 @@ def in_links(links):
     return sorted((t, targets.count(t)) for t in set(targets))
 
 
-def test_every_batch_updates_the_link_table(feed):
-    sink = S.LinkTableSink(feed.root, in_degree=True, rerank=True)
+@pytest.mark.parametrize("merge_at, whole", [(0, 3), (1.5, 2), (100, 1)])
+def test_every_batch_updates_the_link_table(feed, merge_at, whole):
+    sink = S.LinkTableSink(feed.root, in_degree=True, rerank=True, merge_at=merge_at)
     sink.publish_initial(feed.base)
     assert feed.table() == sorted(BASE)
     for rows in (FIRST, SECOND):
@@ -67,11 +68,13 @@ def test_every_batch_updates_the_link_table(feed):
         assert feed.table() == feed.expected()
         assert feed.table("in_degree") == in_links(feed.expected())
         assert dict(feed.table("ranking")) == pytest.approx(ranks(prune(feed.expected(), 10), 10, 0.15), abs=1e-12)
+    assert len(list((feed.folder / "table").glob("version=*/links"))) == whole
 
 
+@pytest.mark.parametrize("merge_at", [0, 100])
 @pytest.mark.parametrize("stop_before", ["in_degree", "batch", "end"])
-def test_a_batch_that_stopped_midway_is_applied_once(feed, monkeypatch, stop_before):
-    sink = S.LinkTableSink(feed.root, in_degree=True)
+def test_a_batch_that_stopped_midway_is_applied_once(feed, monkeypatch, stop_before, merge_at):
+    sink = S.LinkTableSink(feed.root, in_degree=True, merge_at=merge_at)
     sink.publish_initial(feed.base)
     feed.land(FIRST)
     feed.run(sink)
@@ -89,7 +92,7 @@ def test_a_batch_that_stopped_midway_is_applied_once(feed, monkeypatch, stop_bef
     with pytest.raises(Exception, match="stopped"):
         feed.run(sink)
     monkeypatch.undo()
-    again = S.LinkTableSink(feed.root, in_degree=True)
+    again = S.LinkTableSink(feed.root, in_degree=True, merge_at=merge_at)
     again.publish_initial(feed.base)
     feed.run(again)
     assert feed.table() == feed.expected()
