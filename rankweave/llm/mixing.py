@@ -16,7 +16,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_EPOCHS = 2
 SEED = 17
-_BITS, _BIN_BITS = 52, 40  # keys are whole numbers under 2^52, in 2^12 bins
+_KEY_BITS, _BIN_BITS = 46, 36  # keys count 2^-46 of a doubling; 1,024 bins share one doubling
 
 
 def size_in_words(text: Column) -> Column:
@@ -30,9 +30,12 @@ def text_quality(text: Column) -> Column:
 
 
 def draw(doc_id: Column, quality: Column, seed: int = SEED) -> Column:
-    """Exponential key of rate ``quality``, mapped in order to whole numbers under 2^52."""
-    even = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    return F.floor((1 - F.exp(F.log(even) / quality)) * F.lit(float((1 << _BITS) - 1))).cast("long")
+    """Exponential key of rate ``quality``, as a whole number that grows with its logarithm.
+
+    On that scale a low quality moves the keys up and leaves them as far apart as before.
+    """
+    even = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
+    return F.floor((F.log2(-F.log(even)) - F.log2(quality) + 54) * F.lit(float(1 << _KEY_BITS))).cast("long")
 
 
 def targets(sources: DataFrame, share: float = SHARE, most: float = MOST_EPOCHS) -> DataFrame:

@@ -174,6 +174,17 @@ def test_targets(spark, sizes):
     assert [got[str(i)] for i in range(len(sizes))] == pytest.approx(plain_targets(sizes, weights, 1.5, 2))
 
 
+@pytest.mark.parametrize("quality", [1.0, 0.3, 0.05])
+def test_sampling_keys_stay_apart_and_follow_quality(spark, quality):
+    drawn = spark.range(20000).select(mixing.draw(F.col("id"), F.lit(quality)).alias("key"), mixing.draw(F.col("id"), F.lit(1.0)).alias("plain"))
+    keys = np.array(drawn.collect())
+    assert len(np.unique(keys[:, 0])) == len(keys)
+    assert np.unique(keys[:, 0] >> mixing._BIN_BITS, return_counts=True)[1].max() < len(keys) / 500
+    # The better of two documents comes first with a chance of its share of both qualities.
+    first = np.mean(keys[:10000, 0] < keys[10000:, 1])
+    assert first == pytest.approx(quality / (1 + quality), abs=0.02)
+
+
 def test_mix_comes_near_its_targets(spark, odd_docs, no_docs, tmp_path):
     texts = [prose(i, 5 + i % 40) for i in range(300)]
     docs = docs_of(spark, texts, sources=("a", "a", "a", "b", None, "c"))
