@@ -244,12 +244,14 @@ def word_model(coded: DataFrame, known: Lexicon, model: Model) -> Model:
     shared, symbol_of = (coded.sparkSession.sparkContext.broadcast(v) for v in (model, known.symbols))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, states))
+        sums, place = np.zeros((size, states)), np.zeros(size, np.int64)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 listed, sizes = _symbols(batch.column("symbols").slice(start, 1000))
                 _, _, shares = state_shares(shared.value, symbol_of.value[listed], sizes)
-                found, codes = np.unique(listed, return_inverse=True)
+                found = np.flatnonzero(np.bincount(listed, minlength=size))
+                place[found] = np.arange(len(found))
+                codes = place[listed]
                 sums[found] += np.stack([np.bincount(codes, s, len(found)) for s in shares.T], 1)
         sums = np.round(sums * 1024) / 1024  # most are then zero and take little room in the shuffle
         place = np.flatnonzero(sums.any(1))
