@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from brute import prune, ranks
 from rankweave.operators import reach
 from rankweave.operators.communities import communities
+from rankweave.operators.structure import harmonic_centrality, sampled_reach
 from rankweave.plans import changes, crawl, history, hosts, structure
 from rankweave.session import _OWN_TABLES
 
@@ -145,6 +147,28 @@ def test_harmonic_centrality(spark, data_dir):
     assert len(found) == len({n for e in edges for n in e}) and sum(off) <= 0.05 * len(off)
 
 
+def test_pages_that_many_lead_to_are_counted_from_samples(spark):
+    draw, n = random.Random(5), 1200
+    edges = [(base + u, base + draw.randrange(n)) for base in (0, 10_000) for u in range(n) for _ in range(4)]
+    edges += [(-i, -i + 1) for i in range(1, 6)]  # a chain that leads to page 0
+    links = spark.createDataFrame(edges, "src long, dst long")
+    clear = {r["node"] for r in sampled_reach(links.where("src <> dst").distinct()).where("clear").collect()}
+    found, into, off = {r["node"]: r for r in harmonic_centrality(links).collect()}, defaultdict(set), 0
+    for u, v in edges:
+        into[v].add(u)
+    assert len(clear) > 0.9 * 2 * n and not any(node < 0 for node in clear) and set(found) == {page for e in edges for page in e}
+    for node, r in found.items():
+        seen, edge, step, total = {node}, {node}, 0, 0.0
+        while edge:
+            step += 1
+            edge = {u for page in edge for u in into[page]} - seen
+            seen |= edge
+            total += len(edge) / step
+        off += r["pages_reaching"] != pytest.approx(len(seen) - 1, rel=0.1) or r["harmonic"] != pytest.approx(total, rel=0.1)
+        assert node in clear or not into[node] - {node} or r["pages_reaching"] > 0
+    assert off <= 0.05 * len(found)
+
+
 def test_similar_pages(spark, tables):
     linkers = defaultdict(set)
     for u, v in edge_list(tables):
