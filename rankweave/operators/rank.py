@@ -157,6 +157,39 @@ def pagerank(graph: RankGraph, iterations: int, damping: float,
     return ranks
 
 
+def pagerank_each(graph: RankGraph, settings: list[tuple[int, float]]) -> list[DataFrame]:
+    """``node, rank`` for each ``(iterations, damping)`` of ``settings``, every node starting at 1.0.
+
+    The ranks under all settings stand side by side, so an update passes over the links once for all of them.
+    """
+    for iterations, damping in settings:
+        check_params(iterations, damping)
+    names = [f"rank{i}" for i in range(len(settings))]
+    ranks = graph.nodes.select("node", *[F.lit(1.0).alias(name) for name in names])
+    last, done = max((iterations for iterations, _ in settings), default=0), 0
+    r = [F.col(name) for name in names]
+    with static_plans(graph.nodes.sparkSession):
+        while done < last:
+            prev = ranks
+            for _ in range(min(1 if graph.hot is not None else STEPS_PER_SAVE, last - done)):
+                going = [i for i, (iterations, _) in enumerate(settings) if iterations > done]
+                shares = ranks.select(F.col("node").alias("src"), *[names[i] for i in going])
+                sent = graph.cold.join(shares.hint("merge"), "src")
+                if graph.hot is not None:
+                    sent = sent.unionByName(graph.hot.join(F.broadcast(only_keys(shares, "src", graph.hot_src)), "src"))
+                sums = sent.groupBy(F.col("dst").alias("node")).agg(*[F.sum(r[i] * F.col("w")).alias(f"s{i}") for i in going])
+                new = [(F.lit(1.0 - d) + F.lit(float(d)) * F.coalesce(f"s{i}", F.lit(0.0))).alias(names[i]) if i in going else r[i]
+                       for i, (_, d) in enumerate(settings)]
+                kept = [names[i] for i in range(len(settings)) if i not in going]
+                # Settings that are through keep their ranks.
+                nodes = ranks.select("node", *kept) if kept else graph.nodes.select("node")
+                ranks = nodes.join(sums.hint("merge"), "node", "left").select("node", *new)
+                done += 1
+            ranks = save_table(ranks, "ranks", bucket_by="node")
+            release(prev)
+    return [ranks.select("node", F.col(name).alias("rank")) for name in names]
+
+
 def rank_history(graph: RankGraph, iterations: int, damping: float, start: DataFrame | None = None) -> DataFrame:
     """``iteration, node, rank`` for iterations 0 to ``iterations``, from ``start`` (default: 1.0 everywhere)."""
     check_params(iterations, damping)

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_white
-from .crawl import crawl_edges, crawl_ranks
+from ..operators import graph as G
+from ..operators import rank as R
+from ..session import scratch_tables
+from .crawl import crawl_edges
 from .edge_files import read_edges
 from .output import new_version, write_result
 
@@ -47,23 +50,29 @@ def validate_run_requests(spark: SparkSession, tables: str, out_dir: str | None
 
 
 def run_requested_rankings(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Run the whole ranking job once per valid request and write one ranking per request."""
+    """Rank the links of every valid request with its own settings and write one ranking per request."""
     root = new_version(spark, out_dir, "requested-rankings")
     checked = checked_requests(run_requests(spark, tables))
     write_result(checked.where(~F.col("valid")), f"{root}/rejected")
-    # Requests are a small parameter table; each valid one becomes its own Spark job.
+    # Requests are a small parameter table. Those for the same links share the preparation that they have in common.
     requests = checked.where("valid").orderBy("request_id").collect()
     written = []
-    for i, req in enumerate(requests):
-        if req["edge_source"] == "web_links":
-            edges = crawl_edges(spark, tables)
-        else:
-            edges = read_edges(spark, tables)
-        ranks = crawl_ranks(edges, float(req["damping"]), int(req["iterations"]), req["max_rounds"])
-        # The id stays a column: as a folder name it would be read back as a number where it looks like one.
-        written.append(f"{root}/ranking/{i:04d}")
-        write_result(ranks.select(F.lit(req["request_id"]).alias("request_id"),
-                                  F.col("node").cast("string").alias("node"), "rank"), written[-1])
+    for source in SOURCES:
+        asked = [req for req in requests if req["edge_source"] == source]
+        if not asked:
+            continue
+        with scratch_tables():
+            links = G.prepare_links(crawl_edges(spark, tables) if source == "web_links" else read_edges(spark, tables))
+            for rounds, pruned in G.prune_each(links, {req["max_rounds"] for req in asked}).items():
+                alike = [req for req in asked if req["max_rounds"] == rounds]
+                settings = list({(int(req["iterations"]), float(req["damping"])) for req in alike})
+                with scratch_tables():
+                    ranks = dict(zip(settings, R.pagerank_each(R.rank_graph(pruned.pairs, hot_src=links.hot_src), settings)))
+                    for req in alike:
+                        # The id stays a column: as a folder name it would be read back as a number where it looks like one.
+                        written.append(f"{root}/ranking/{requests.index(req):04d}")
+                        found = ranks[int(req["iterations"]), float(req["damping"])]
+                        write_result(found.select(F.lit(req["request_id"]).alias("request_id"), F.col("node").cast("string").alias("node"), "rank"), written[-1])
     if not written:
         return spark.createDataFrame([], "request_id string, node string, rank double")
     return spark.read.parquet(*written)

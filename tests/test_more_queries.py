@@ -271,6 +271,13 @@ def test_warm_start_and_changes_delta(spark, small):
         assert got[k] == pytest.approx(warm[k], abs=1e-9)
 
 
+def test_requests_for_the_same_links_prepare_them_once(spark, small, monkeypatch):
+    prepared, prepare = [], requests.G.prepare_links
+    monkeypatch.setattr(requests.G, "prepare_links", lambda edges: prepared.append(edges) or prepare(edges))
+    requests.run_requested_rankings(spark, small)
+    assert 0 < len(prepared) <= len(requests.SOURCES)
+
+
 def test_requested_runs(spark, small):
     got = defaultdict(dict)
     for r in requests.run_requested_rankings(spark, small).collect():
