@@ -32,10 +32,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import release, save_table, scratch_tables, static_plans
+from ..session import release, save_table, scratch_tables, shuffle_partitions, static_plans
 from .skew import hub_ids, only_keys, split_by_keys
 
 
@@ -53,14 +53,14 @@ class RankGraph:
     nodes: DataFrame            # node; hash-partitioned by node
     cold: DataFrame             # src, dst, w; hash-partitioned by src
     hot: DataFrame | None       # src, dst, w for hub sources
-    hot_src: DataFrame | None   # the hub source ids (small)
+    hot_src: list | None        # the hub source ids (few)
 
     def initial_ranks(self, value: float = 1.0) -> DataFrame:
         return self.nodes.select("node", F.lit(float(value)).alias("rank"))
 
 
 def rank_graph(pairs: DataFrame, nodes: DataFrame | None = None,
-               hot_src: DataFrame | None | str = "find", shares: bool = True) -> RankGraph:
+               hot_src: list | None | str = "find", shares: bool = True) -> RankGraph:
     """Lay out weighted edges ``(src, dst, n)`` for rank updates.
 
     Nodes are the endpoints of the edges unless ``nodes`` (column ``node``,
@@ -70,7 +70,7 @@ def rank_graph(pairs: DataFrame, nodes: DataFrame | None = None,
     default they are looked up here. With ``shares=False`` a node does not divide what it
     sends among its links, but sends it along each of them.
     """
-    # Saved once, because the nodes, the degrees and the links are all made from it.
+    # Saved once, because the nodes and the links are both made from it.
     pairs = own = save_table(pairs.select("src", "dst", "n"), "pairs", observe={"pairs": F.count(F.lit(1)), "edges": F.sum("n")})
     if isinstance(hot_src, str):
         hot_src, _ = hub_ids(pairs, pairs.observed.get("pairs") or 0, pairs.observed.get("edges") or 0)
@@ -78,15 +78,18 @@ def rank_graph(pairs: DataFrame, nodes: DataFrame | None = None,
         nodes = (pairs.select(F.col("src").alias("node"))
                  .unionByName(pairs.select(F.col("dst").alias("node"))).distinct())
     nodes = save_table(nodes, "nodes", bucket_by="node", repartition=True, cache=True)
-    outdeg = pairs.groupBy("src").agg(F.sum("n").alias("_deg"))
     hot_rows, cold_rows = split_by_keys(pairs, "src", hot_src)
-    weight = (F.col("n") / F.col("_deg") if shares else F.col("n").cast("double")).alias("w")
-    cold = save_table(cold_rows.join(outdeg, "src").select("src", "dst", weight), "by_source",
-                      bucket_by="src", repartition=True, cache=True)
+
+    def weighted(links: DataFrame, degree: Column) -> DataFrame:
+        return links.select("src", "dst", (F.col("n") / degree if shares else F.col("n").cast("double")).alias("w"))
+
+    # All links of a source lie together once they are dealt by source, so its degree takes no shuffle of its own.
+    dealt = cold_rows.repartition(shuffle_partitions(pairs.sparkSession), "src")
+    cold = save_table(weighted(dealt, F.sum("n").over(Window.partitionBy("src"))), "by_source", bucket_by="src", cache=True)
     hot = None
     if hot_rows is not None:
-        hub_deg = only_keys(outdeg, "src", hot_src)
-        hot = save_table(hot_rows.join(F.broadcast(hub_deg), "src").select("src", "dst", weight), "hub_sources")
+        degrees = hot_rows.groupBy("src").agg(F.sum("n").alias("_deg"))
+        hot = save_table(weighted(hot_rows.join(F.broadcast(degrees), "src"), F.col("_deg")), "hub_sources")
     release(own)
     return RankGraph(nodes, cold, hot, hot_src)
 

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import clean_action
 from ..plans.crawl import crawl_ranks
-from ..plans.output import committed, complete_versions, new_version, newest_version, write_result
+from ..plans.output import committed, complete_versions, exists, new_version, newest_version, write_result
 
 MOST_PARTS = 50  # versions that a reader lays over one another, at most
 
@@ -115,7 +115,10 @@ class LinkTableSink:
         self.merge_at = merge_at
 
     def publish_initial(self, base: DataFrame) -> None:
-        """Start the table from the distinct links ``base``, unless it was started before."""
+        """Start the table from the distinct links ``base``, unless it was started before.
+
+        They are only ranked if someone reads the ranking before the first batch brings a new one.
+        """
         if newest_version(base.sparkSession, self.root, "batch") is None:
             self._publish(new_version(base.sparkSession, self.root, "links"), base.select("src", "dst"), None, -1)
 
@@ -127,7 +130,7 @@ class LinkTableSink:
             links = spark.read.schema(links.schema).parquet(f"{version}/links")
         if self.in_degree:
             write_result(in_degrees(links) if moves is None else moves, f"{version}/in_degree")
-        if self.rerank:
+        if self.rerank and batch_id >= 0:
             write_result(crawl_ranks(links), f"{version}/ranking")
         write_result(spark.range(1).select(F.lit(batch_id).alias("batch_id")), f"{version}/batch")
 
@@ -162,6 +165,8 @@ def newest_table(spark: SparkSession, root: str, name: str = "links") -> DataFra
     if name == "in_degree":
         counts = spark.read.parquet(*[f"{v}/in_degree" for v in parts])
         return counts.groupBy("node").agg(F.sum("in_links").alias("in_links")).where("in_links > 0")
+    if name == "ranking" and len(parts) == 1 and not exists(spark, f"{parts[0]}/changes"):
+        return crawl_ranks(_links(spark, parts))
     return spark.read.parquet(f"{parts[-1]}/{name}")
 
 

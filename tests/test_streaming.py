@@ -71,6 +71,16 @@ def test_every_batch_updates_the_link_table(feed, merge_at, whole):
     assert len(list((feed.folder / "table").glob("version=*/links"))) == whole
 
 
+def test_the_first_links_are_ranked_only_for_those_who_ask(feed):
+    sink = S.LinkTableSink(feed.root, rerank=True)
+    sink.publish_initial(feed.base)
+    assert not list((feed.folder / "table").glob("version=*/ranking"))
+    assert dict(feed.table("ranking")) == pytest.approx(ranks(prune(BASE, 10), 10, 0.15), abs=1e-12)
+    feed.land(FIRST)
+    feed.run(sink)
+    assert len(list((feed.folder / "table").glob("version=*/ranking"))) == 1
+
+
 @pytest.mark.parametrize("merge_at", [0, 100])
 @pytest.mark.parametrize("stop_before", ["in_degree", "batch", "end"])
 def test_a_batch_that_stopped_midway_is_applied_once(feed, monkeypatch, stop_before, merge_at):
