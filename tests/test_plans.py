@@ -1,8 +1,11 @@
 """Plan shape: one exchange per rank update, pushdown to the scan, no Python."""
 
+import re
+
 from small_tables import edges_df
 from rankweave.operators import graph as G
 from rankweave.operators import rank as R
+from rankweave.plans import crawl
 from rankweave.plans.walk import walk_step
 from rankweave.session import save_table
 
@@ -45,6 +48,12 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "IsNotNull(dst)" in plan
 
 
+def test_no_task_counts_pages_and_link_pairs_together(spark, data_dir):
+    plan = plan_text(crawl.graph_summary(spark, f"{data_dir}/sf0.001"))
+    for stage in plan.split("Exchange"):
+        assert len(set(re.findall(r"HashAggregate\(keys=\[(\w+)", stage))) <= 1
+
+
 def test_walk_step_shuffles_only_walkers(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
