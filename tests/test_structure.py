@@ -11,7 +11,7 @@ import pytest
 from brute import prune, ranks
 from rankweave.operators import reach
 from rankweave.operators.communities import communities
-from rankweave.operators.structure import harmonic_centrality, sampled_reach
+from rankweave.operators.structure import harmonic_centrality, pages_to_recount, sampled_reach
 from rankweave.plans import changes, crawl, history, hosts, structure
 from rankweave.session import _OWN_TABLES
 
@@ -103,6 +103,12 @@ def test_hubs_and_authorities(spark, tables):
     assert {r["node"]: r["authority"] for r in found} == pytest.approx(authority, abs=1e-9)
 
 
+def test_core_numbers_are_counted_again_only_below_a_fallen_neighbour(spark):
+    pairs = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2), (4, 5), (5, 4)], "a long, b long")
+    core = spark.createDataFrame([(1, 1, False), (2, 2, True), (3, 3, False), (4, 4, False), (5, 4, False)], "node long, core long, fell boolean")
+    assert [r["node"] for r in pages_to_recount(pairs, core).collect()] == [3]
+
+
 def test_core_numbers(spark, tables):
     near = neighbour_sets(edge_list(tables))
     left, core, k = {n: set(s) for n, s in near.items()}, {}, 0
