@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankweave.llm import tables, words
+from rankweave.session import save_table
 
 LENGTH = 50
 CROWD = 1000
@@ -220,6 +221,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -
     from each other. Very long texts are treated whole, like all others.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
+    # Texts are dealt by document once. What is found in them is shuffled to them, and they stay where they are.
+    docs = save_table(docs, "texts", bucket_by=("doc_id", "version"), repartition=True)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long, start long, "
     last_word = (F.col("stop") + length - 1).alias("stop")

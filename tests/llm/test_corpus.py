@@ -105,6 +105,17 @@ def test_repeated_passages(spark, odd_docs, no_docs, crowd):
     assert repeated_passages.without_repeats(no_docs).count() == 0
 
 
+def test_texts_stay_where_their_passages_are_looked_for(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_passages.without_repeats(docs_of(spark, [prose(1, 80), prose(1, 90)]))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(doc_id" in plan
+        assert not re.search(r"Exchange hashpartitioning\(doc_id.*\n.*\btext#", plan)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_multiset_hash_adds_up(spark):
     row = spark.range(1).select(*[multiset.multiset_hash(F.split(F.lit(t), " ")).alias(n) for n, t in (
         ("abc", "a b c"), ("cab", "c a b"), ("ab", "a b"), ("c", "c"), ("aabc", "a a b c"))])
