@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators import rank as R
 from ..operators.order import with_position
-from ..session import save_table
+from ..session import release, save_table
 from ..sources import text as T
 from .crawl import ITERATIONS, DEFAULT_DAMPING
 from .output import new_version, write_result
@@ -105,6 +105,16 @@ def _run_graph(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, nodes
 
 
+def _parsed_once(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``graph`` as a saved table, and its ``node, links`` keyed by run and bucketed like the ranks.
+
+    Every iteration writes the links beside its ranks, so neither the text is parsed again for it nor are the links shuffled.
+    """
+    graph = save_table(graph, "state")
+    links = graph.select(keyed(F.col("run_name"), F.col("node")).alias("node"), "links")
+    return graph, save_table(links, "state_links", bucket_by="node", repartition=True)
+
+
 def _graph_lines_of(graph_links: DataFrame, ranks: DataFrame) -> DataFrame:
     """State lines per run for ranks keyed by run (column ``node`` = key)."""
     return ranks.join(graph_links, "node", "left").select(
@@ -124,17 +134,18 @@ def iterate_state_files(spark: SparkSession, tables: str, out_dir: str | None =
     """Ten updates at 0.15 on each fit run's iteration-0 state, every iteration kept
     and written as its own state folder."""
     root = new_version(spark, out_dir, "iterate-state")
-    g = read_graph(spark, tables).where(F.col("run_name").startswith("fit-") & (F.col("iteration") == 0))
+    g, links = _parsed_once(read_graph(spark, tables).where(F.col("run_name").startswith("fit-") & (F.col("iteration") == 0)))
     pairs, nodes = _run_graph(g)
     graph = R.rank_graph(pairs, nodes=nodes)
     start = graph.nodes.select("node", F.col("start").alias("rank"))
-    links = g.select(keyed(F.col("run_name"), F.col("node")).alias("node"), "links")
     out = None
     for i, r in enumerate(R.rank_updates(graph, start, DEFAULT_DAMPING, ITERATIONS), start=1):
         _write_state(_graph_lines_of(links, r), f"{root}/iteration={i}")
         rows = r.select(key_part(F.col("node"), 0, 2).alias("run_name"), F.lit(i).alias("iteration"),
                         key_part(F.col("node"), 1, 2).alias("node"), "rank")
         out = rows if out is None else out.unionByName(rows)
+    release(g)
+    release(links)
     return out
 
 
@@ -164,7 +175,7 @@ def resume_stopped_run(spark: SparkSession, tables: str, out_dir: str | None = N
     """Continue each stopped run from its last saved iteration k to iteration ten,
     writing iterations k+1 to 10 as new state folders."""
     root = new_version(spark, out_dir, "resume")
-    g = _stop_runs(spark, tables)
+    g, links = _parsed_once(_stop_runs(spark, tables))
     pairs, nodes = _run_graph(g)
     remaining = g.groupBy("run_name").agg((F.lit(ITERATIONS) - F.max("iteration")).alias("todo"))
     todo = [(r["run_name"], r["todo"]) for r in remaining.collect()]  # one row per run
@@ -172,7 +183,6 @@ def resume_stopped_run(spark: SparkSession, tables: str, out_dir: str | None = N
                        key_part(F.col("node"), 0, 2) == F.col("_r")).drop("_r")
     graph = R.rank_graph(pairs, nodes=nodes)
     ranks = graph.nodes.select("node", F.col("start").alias("rank"))
-    links = g.select(keyed(F.col("run_name"), F.col("node")).alias("node"), "links")
     steps = max([t for _, t in todo], default=0)
     for i in range(steps):
         new = R.rank_step(graph, ranks, DEFAULT_DAMPING)
@@ -184,6 +194,8 @@ def resume_stopped_run(spark: SparkSession, tables: str, out_dir: str | None = N
         lines = _graph_lines_of(links, active.select("node", "rank")).join(
             remaining, "run_name").withColumn("iteration", F.lit(ITERATIONS + i + 1) - F.col("todo"))
         _write_state(lines, f"{root}/step={i + 1}", partition_by=("run_name", "iteration"))
+    release(g)
+    release(links)
     return ranks.select(key_part(F.col("node"), 0, 2).alias("run_name"),
                         key_part(F.col("node"), 1, 2).alias("node"), "rank")
 

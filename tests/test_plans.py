@@ -2,10 +2,11 @@
 
 import re
 
+import pytest
 from small_tables import edges_df
 from rankweave.operators import graph as G
 from rankweave.operators import rank as R
-from rankweave.plans import crawl
+from rankweave.plans import crawl, state_files
 from rankweave.plans.walk import walk_step
 from rankweave.session import save_table
 
@@ -65,3 +66,17 @@ def test_walk_step_shuffles_only_walkers(spark):
         assert sorted(r["node"] for r in step.collect()) == list(range(20))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job", [state_files.iterate_state_files, state_files.resume_stopped_run])
+def test_saved_state_is_parsed_once_for_all_iterations(spark, monkeypatch, data_dir, job):
+    plans, write = [], state_files._write_state
+
+    def written(lines, *args, **kwargs):
+        plans.append(plan_text(lines))
+        write(lines, *args, **kwargs)
+
+    monkeypatch.setattr(state_files, "_write_state", written)
+    job(spark, f"{data_dir}/sf0.001")
+    assert plans
+    assert not any(re.search(r"\bline#", plan) for plan in plans)
