@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import release, save_table, scratch_tables, static_plans
-from .rank import check_params
+from .rank import STEPS_PER_SAVE, check_params
 from .skew import hub_ids, only_keys, split_by_keys
 
 # Snapshots whose ranks are updated together; a longer history takes more passes.
@@ -62,10 +62,12 @@ def snapshot_ranks(links: DataFrame, snapshots: int, iterations: int, damping: f
         hot = save_table(hot, "hub_sources") if hot is not None else None
         ends = pairs.select(F.explode(F.array(F.struct(F.col("src").alias("node"), "since"), F.struct(F.col("dst").alias("node"), "since"))).alias("end"))
         nodes = save_table(ends.select("end.*").groupBy("node").agg(F.min("since").alias("since")), "nodes", bucket_by="node")
-        parts = [_ranks_of(cold, hot, hot_src, nodes, range(first, min(first + TOGETHER, snapshots)), iterations, damping)
-                 for first in range(0, snapshots, TOGETHER)]
-        empty = nodes.select(F.lit(0).alias("snapshot"), "node", F.lit(1.0).alias("rank")).limit(0)
-        return made.keep(reduce(DataFrame.unionByName, parts, empty))
+        if not snapshots:
+            return made.keep(nodes.select(F.lit(0).alias("snapshot"), "node", F.lit(1.0).alias("rank")).limit(0))
+        # The ranks stay as one row a node, and become one row a snapshot where they are read.
+        return reduce(DataFrame.unionByName, [
+            _by_snapshot(made.keep(_ranks_of(cold, hot, hot_src, nodes, together, iterations, damping)), together)
+            for together in (range(first, min(first + TOGETHER, snapshots)) for first in range(0, snapshots, TOGETHER))])
 
 
 def _ranks_of(cold: DataFrame, hot: DataFrame | None, hot_src: DataFrame | None, nodes: DataFrame, snapshots: range,
@@ -75,19 +77,26 @@ def _ranks_of(cold: DataFrame, hot: DataFrame | None, hot_src: DataFrame | None,
 
     links = cold if hot is None else cold.unionByName(hot)
     degrees = links.groupBy(F.col("src").alias("node")).agg(*summed(lambda i: 1, "d"))
-    state = nodes.join(degrees, "node", "left").select("*", *[F.lit(1.0).alias(f"r{i}") for i in snapshots])
-    state = save_table(state, "snapshot_ranks", bucket_by="node")
+    # An update reads the ranks before it once, so several run between two saves; with hubs it reads them twice.
+    known = save_table(nodes.join(degrees, "node", "left"), "snapshot_degrees", bucket_by="node")
+    state = known.select("*", *[F.lit(1.0).alias(f"r{i}") for i in snapshots])
+    per, saved = STEPS_PER_SAVE if hot is None else 1, None
     with static_plans(nodes.sparkSession):
-        for _ in range(iterations):
+        for step in range(1, iterations + 1):
             shares = state.select(F.col("node").alias("src"), *[(F.col(f"r{i}") / F.col(f"d{i}")).alias(f"s{i}") for i in snapshots])
             sent = cold.join(shares.hint("merge"), "src")
             if hot is not None:
                 sent = sent.unionByName(hot.join(F.broadcast(only_keys(shares, "src", hot_src)), "src"))
             sums = sent.groupBy(F.col("dst").alias("node")).agg(*summed(lambda i: F.col(f"s{i}"), "t"))
             ranks = [(F.lit(1.0 - damping) + F.lit(damping) * F.coalesce(f"t{i}", F.lit(0.0))).alias(f"r{i}") for i in snapshots]
-            new = state.select("node", "since", *[f"d{i}" for i in snapshots]).join(sums.hint("merge"), "node", "left").select(
-                "node", "since", *[f"d{i}" for i in snapshots], *ranks)
-            old, state = state, save_table(new, "snapshot_ranks", bucket_by="node")
-            release(old)
+            state = known.join(sums.hint("merge"), "node", "left").select("node", "since", *[f"d{i}" for i in snapshots], *ranks)
+            if step % per == 0 or step == iterations:
+                old, saved = saved, save_table(state, "snapshot_ranks", bucket_by="node")
+                state = saved
+                release(old)
+    return state
+
+
+def _by_snapshot(state: DataFrame, snapshots: range) -> DataFrame:
     each = F.array(*[F.struct(F.lit(i).alias("snapshot"), F.col(f"r{i}").alias("rank")) for i in snapshots])
     return state.select("node", "since", F.explode(each).alias("of")).where("of.snapshot >= since").select("of.snapshot", "node", "of.rank")

@@ -6,6 +6,7 @@ import pytest
 from small_tables import edges_df
 from rankweave.operators import graph as G
 from rankweave.operators import rank as R
+from rankweave.operators import snapshots
 from rankweave.plans import crawl, state_files
 from rankweave.plans.walk import walk_step
 from rankweave.session import save_table
@@ -80,3 +81,17 @@ def test_saved_state_is_parsed_once_for_all_iterations(spark, monkeypatch, data_
     job(spark, f"{data_dir}/sf0.001")
     assert plans
     assert not any(re.search(r"\bline#", plan) for plan in plans)
+
+
+def test_ranks_of_all_days_are_not_saved_in_every_update(spark, monkeypatch):
+    names, save = [], snapshots.save_table
+
+    def saved(df, name, **kwargs):
+        names.append(name)
+        return save(df, name, **kwargs)
+
+    monkeypatch.setattr(snapshots, "save_table", saved)
+    links = spark.createDataFrame([(i, (i * k + 1) % 40, k % 3) for i in range(40) for k in (1, 3, 7)], "src long, dst long, since int")
+    found = snapshots.snapshot_ranks(links, 3, 10, 0.15)
+    assert names.count("snapshot_ranks") == 2
+    assert {r["snapshot"] for r in found.select("snapshot").distinct().collect()} == {0, 1, 2}
