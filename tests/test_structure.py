@@ -291,3 +291,21 @@ def test_a_ranking_leaves_only_its_result(spark, data_dir):
         assert job(spark, folder).count() > 0
         assert len(set(_OWN_TABLES) - before) == more
         assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+
+
+def test_peeling_chains_leaves_the_core_alone(spark, monkeypatch):
+    """A long chain out of a dense core must not have the core's links saved once for each page of the chain."""
+    core = [(a, b) for a in range(12) for b in range(12) if a != b]
+    edges = core + [(n, n + 1) for n in range(11, 23)]
+    saved, save = [], reach.save_table
+
+    def counted(df, *args, **options):
+        table = save(df, *args, **options)
+        if table.columns == ["src", "dst"]:
+            saved.append(table.count())
+        return table
+
+    monkeypatch.setattr(reach, "save_table", counted)
+    found = {r["node"]: r["component"] for r in reach.components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert found == {n: 0 if n < 12 else n for n in range(24)}
+    assert sum(saved) <= 4 * len(edges)
