@@ -285,9 +285,10 @@ def passed_on(graph: RankGraph, iterations: int, start: DataFrame | None = None)
     These sums do not depend on the damping factor, and the ranks under every
     factor follow from them; see ``rank_at``.
     """
-    steps = rank_history(graph, iterations, 1.0, start).groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("iteration", "rank"))).alias("steps"))
-    return save_table(steps.select("node", F.col("steps.rank").alias("series")), "series")
+    # A node has one rank for each iteration, so plain numbers are kept for it and no list that must be sorted.
+    each = [F.max(F.when(F.col("iteration") == i, F.col("rank"))) for i in range(iterations + 1)]
+    steps = rank_history(graph, iterations, 1.0, start).groupBy("node").agg(F.array(*each).alias("series"))
+    return save_table(steps, "series")
 
 
 def rank_at(series: Column, damping: float, iterations: int) -> Column:
@@ -302,9 +303,7 @@ def rank_at(series: Column, damping: float, iterations: int) -> Column:
     return reduce(Column.__add__, [series[j] * F.lit(share) for j, share in enumerate(shares)])
 
 
-def pagerank_sweep(pairs: DataFrame, dampings: list[float], iterations: int) -> DataFrame:
-    """``damping, node, rank`` for every damping factor, from one run over one copy of the links."""
-    series = F.col("series")
-    each = F.array(*[F.struct(F.lit(float(d)).alias("damping"), rank_at(series, d, iterations).alias("rank")) for d in dampings])
-    found = passed_on(rank_graph(pairs), iterations).select("node", F.explode(each).alias("of"))
-    return found.select("of.damping", "node", "of.rank")
+def pagerank_sweep(graph: RankGraph, dampings: list[float], iterations: int) -> dict[float, DataFrame]:
+    """``node, rank`` for every damping factor, from one run over the links."""
+    series = passed_on(graph, iterations)
+    return {d: series.select("node", rank_at(F.col("series"), d, iterations).alias("rank")) for d in dampings}

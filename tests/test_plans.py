@@ -95,3 +95,9 @@ def test_ranks_of_all_days_are_not_saved_in_every_update(spark, monkeypatch):
     found = snapshots.snapshot_ranks(links, 3, 10, 0.15)
     assert names.count("snapshot_ranks") == 2
     assert {r["snapshot"] for r in found.select("snapshot").distinct().collect()} == {0, 1, 2}
+
+
+def test_best_pages_of_each_damping_are_found_without_sorting_all(spark, data_dir):
+    plan = plan_text(crawl.damping_sweep(spark, f"{data_dir}/sf0.001"))
+    assert "WindowGroupLimit" not in plan
+    assert plan.count("TakeOrderedAndProject") == 10
