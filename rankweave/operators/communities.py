@@ -11,7 +11,7 @@ group and never a list of those who ask.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import release, save_table, scratch_tables
@@ -37,19 +37,24 @@ def _volumes(members: DataFrame) -> DataFrame:
 def _between(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """``a, b, n``: the links between each two communities, from either side."""
     a, b = (members.select(F.col("node").alias(name), F.col("community").alias(f"of_{name}")) for name in "ab")
-    return pairs.join(a, "a").join(b, "b").where("of_a <> of_b").groupBy(F.col("of_a").alias("a"), F.col("of_b").alias("b")).agg(F.sum("n").alias("n"))
+    # Every pair is there both ways, so one of them is enough to look up.
+    across = pairs.where("a < b").join(a, "a").join(b, "b").where("of_a <> of_b")
+    both = F.array(F.struct(F.col("of_a").alias("a"), F.col("of_b").alias("b")), F.struct(F.col("of_b").alias("a"), F.col("of_a").alias("b")))
+    return across.select("n", F.explode(both).alias("pair")).groupBy("pair.a", "pair.b").agg(F.sum("n").alias("n"))
 
 
-def _merged(pairs: DataFrame, members: DataFrame, ends: int) -> DataFrame:
-    """``members`` after joining communities until no two of them gain from it."""
-    links = save_table(_between(pairs, members), "between")
+def _merged(links: DataFrame, members: DataFrame, ends: int) -> DataFrame:
+    """``members`` after joining communities until no two of them gain from it.
+
+    ``links (a, b, n)`` are those between each two communities, from either side.
+    """
     volumes = save_table(_volumes(members), "volumes")
     low, high = F.least("a", "b"), F.greatest("a", "b")
     while True:
         a, b = (volumes.select(F.col("community").alias(name), F.col("volume").alias(f"of_{name}")) for name in "ab")
         gain = F.col("n") - F.col("of_a") * (F.col("of_b") / F.lit(float(ends)))
         # Both sides see the same order of pairs, so that the best pair of all always picks each other.
-        order = F.struct(gain.alias("gain"), F.xxhash64(low, high), low, high, F.col("b").alias("to"), "n", F.col("of_a").alias("volume"), F.col("of_b").alias("to_volume"))
+        order = F.struct(gain.alias("gain"), F.xxhash64(low, high), F.col("b").alias("to"), "n", F.col("of_a").alias("volume"), F.col("of_b").alias("to_volume"))
         best = links.join(a, "a").join(b, "b").where(gain > 0).groupBy(F.col("a").alias("who")).agg(F.max(order).alias("best"))
         best = save_table(best.select("who", "best.to", "best.n", "best.volume", "best.to_volume"), "partners", observe={"n": F.count(F.lit(1))})
         if not best.observed.get("n"):
@@ -79,9 +84,13 @@ def _merged(pairs: DataFrame, members: DataFrame, ends: int) -> DataFrame:
 def _moved(pairs: DataFrame, members: DataFrame, ends: int, sweep: int) -> DataFrame:
     """``members`` after half of the pages could change to the community that suits them best."""
     volumes = save_table(_volumes(members), "volumes")
-    near = pairs.join(members.select(F.col("node").alias("b"), F.col("community").alias("to")), "b").groupBy(
+
+    def asked(page: str) -> Column:
+        return F.pmod(F.xxhash64(page, F.lit(sweep)), F.lit(2)) == 0
+
+    near = pairs.where(asked("a")).join(members.select(F.col("node").alias("b"), F.col("community").alias("to")), "b").groupBy(
         F.col("a").alias("node"), "to").agg(F.sum("n").alias("n"))
-    half = members.where(F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2)) == 0).join(volumes, "community")
+    half = members.where(asked("node")).join(volumes, "community")
     near = near.join(half, "node").join(volumes.select(F.col("community").alias("to"), F.col("volume").alias("to_volume")), "to")
     pull = F.col("n") - F.col("degree") * (F.col("to_volume") / F.lit(float(ends)))
     own = F.col("to") == F.col("community")
@@ -112,9 +121,10 @@ def communities(edges: DataFrame, sweeps: int = 4) -> DataFrame:
             "node", F.col("node").alias("community"), F.coalesce("degree", F.lit(0)).alias("degree"))
         members = save_table(members, "members")
         if ends:
-            members = _merged(pairs, members, ends)
+            # Every page is a community of its own at first, so the pairs are the links between them.
+            members = _merged(pairs.select("a", "b", "n"), members, ends)
             for sweep in range(sweeps):
                 members = _moved(pairs, members, ends, sweep)
-            members = _merged(pairs, members, ends)
+            members = _merged(save_table(_between(pairs, members), "between"), members, ends)
         names = members.groupBy("community").agg(F.min("node").alias("least"))
         return made.keep(members.join(names, "community").select("node", F.col("least").alias("community")))

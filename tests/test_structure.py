@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brute import prune, ranks
+from rankweave.operators import communities as communities_module
 from rankweave.operators import reach
 from rankweave.operators.communities import communities
 from rankweave.operators.structure import harmonic_centrality, pages_to_recount, sampled_reach
@@ -309,3 +310,18 @@ def test_peeling_chains_leaves_the_core_alone(spark, monkeypatch):
     found = {r["node"]: r["component"] for r in reach.components(spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert found == {n: 0 if n < 12 else n for n in range(24)}
     assert sum(saved) <= 4 * len(edges)
+
+
+def test_communities_of_single_pages_are_not_looked_up(spark, monkeypatch):
+    """At first the neighbours are the links between communities, so none are saved before partners are chosen."""
+    names, save = [], communities_module.save_table
+
+    def saved(df, name, **options):
+        names.append(name)
+        return save(df, name, **options)
+
+    monkeypatch.setattr(communities_module, "save_table", saved)
+    edges = [(a + k, b + k) for k in (0, 10) for a in range(4) for b in range(4) if a < b] + [(3, 10)]
+    found = {r["node"]: r["community"] for r in communities(spark.createDataFrame(edges, "src long, dst long"), sweeps=1).collect()}
+    assert found == {n + k: k for k in (0, 10) for n in range(4)}
+    assert names.index("partners") < names.index("between")
